@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline import trips
+from fareline.functions.aggregate import exact_avg, exact_ratio_of_sums, exact_sum
 from fareline.operators.metrics import dense_rank_within, join_on_groups, lower_quantile_exact, with_min_support
 
 ZONE_HOUR_COLUMNS = [
@@ -54,10 +55,10 @@ def zone_hour_earnings(clean: DataFrame, min_trips: int = trips.MIN_TRIPS_PER_GR
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.round(F.sum("total_amount"), 2).alias("total_revenue"),
-            F.round(F.avg("total_amount"), 2).alias("avg_fare"),
-            F.round(F.try_divide(F.sum("total_amount"), F.sum("duration_min")), 2).alias("revenue_per_min"),
-            F.round(F.avg("avg_mph"), 1).alias("avg_mph"),
+            F.round(exact_sum("total_amount"), 2).alias("total_revenue"),
+            F.round(exact_avg("total_amount"), 2).alias("avg_fare"),
+            F.round(exact_ratio_of_sums("total_amount", "duration_min"), 2).alias("revenue_per_min"),
+            F.round(exact_avg("avg_mph"), 1).alias("avg_mph"),
         )
     )
     supported = with_min_support(grouped, min_trips)
@@ -78,7 +79,7 @@ def tipping_behavior(clean: DataFrame, min_trips: int = trips.MIN_TRIPS_PER_GROU
     cards = card_fares(clean)
     aggs = [
         F.count(F.lit(1)).alias("trips"),
-        F.round(F.avg(F.col("tip_pct") * 100), 2).alias("avg_tip_pct"),
+        F.round(exact_avg(F.col("tip_pct") * 100), 2).alias("avg_tip_pct"),
         F.round(F.count_if(F.col("tip_amount") == 0) * 100.0 / F.count(F.lit(1)), 1).alias("pct_no_tip"),
     ]
     if not exact_median:
