@@ -42,12 +42,29 @@ def lower_quantile_exact(
     value_col: str,
     p: float = 0.5,
     out_col: str = "quantile",
+    **kwargs,
+) -> DataFrame:
+    """Per group, the smallest non-null value with at least a fraction ``p`` of the values at or below it.
+
+    Groups with no non-null value give no row. See ``kth_smallest``.
+    """
+    return kth_smallest(
+        df, group_cols, value_col, lambda n: F.greatest(F.ceil(n * F.lit(p)), F.lit(1)), out_col, **kwargs
+    )
+
+
+def kth_smallest(
+    df: DataFrame,
+    group_cols,
+    value_col: str,
+    k_of_n,
+    out_col: str = "kth",
     grid: int = 1000,
     accuracy: int = 10000,
     max_rank_rows: int = 200_000,
     max_rounds: int = 6,
 ) -> DataFrame:
-    """Per group, the smallest non-null value with at least a fraction ``p`` of the values at or below it.
+    """Per group, the k-th smallest non-null value, where k = ``k_of_n(n)`` for a group of n values (capped at n).
 
     Works for groups of any size. Each round builds a mergeable quantile
     sketch (``percentile_approx`` on a grid of fractions) over the remaining
@@ -55,19 +72,19 @@ def lower_quantile_exact(
     between two grid points around the target rank, and verifies the bracket
     with exact counts. Once a group has at most ``max_rank_rows`` candidates
     (or all candidates are equal) the exact value is picked by ranking that
-    small set. Groups with no non-null value give a null.
-    Returns one row per group: group_cols and ``out_col``.
+    small set, so no task ever ranks a whole large group.
+    Returns one row per group with a value: group_cols and ``out_col``.
     """
     g = list(group_cols)
     if not g:
-        raise ValueError("lower_quantile_exact needs at least one group column")
+        raise ValueError("kth_smallest needs at least one group column")
     vals = df.select(*g, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
     state = (
         vals.groupBy(*g)
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
         .select(
             *g,
-            F.greatest(F.ceil(F.col("_n") * F.lit(p)), F.lit(1)).cast("long").alias("_k"),
+            F.least(k_of_n(F.col("_n")), F.col("_n")).cast("long").alias("_k"),
             F.lit(0).cast("long").alias("_below"),
             F.col("_n").alias("_cnt"),
             "_lo",

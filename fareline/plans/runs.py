@@ -14,9 +14,12 @@ from fareline.operators.quality import dq_scorecard as _dq_scorecard
 from fareline.operators.quality import quality_gate as _quality_gate
 from fareline.operators.quality import run_counts as _run_counts
 from fareline.operators.quality import table_checks as _table_checks
-from fareline.plans import gold, silver
+from fareline.operators import lineage, sampling
+from fareline.operators.conform import month_window as conform_month_window
+from fareline.operators.conform import type_trips
+from fareline.plans import batch_reports, gold, reports, silver
 from fareline.plans.refine import refine, report_frame
-from fareline.schemas import TAGGED_COLUMNS
+from fareline.schemas import RAW_FIELDS, TAGGED_COLUMNS, TYPED_COLUMNS
 from fareline.session import new_work_dir, pin_utc
 from fareline.sources.tables import read_table, write_partitioned
 from fareline.sources.zones import scan_zone_lookup as _scan_zone_lookup
@@ -149,3 +152,100 @@ def refine_trips(spark: SparkSession, tables_dir: str, run_date=None) -> DataFra
         enforce_gate=False,
     )
     return report_frame(spark, report)
+
+
+# Reports over clean and tagged trips -------------------------------------
+
+
+def od_zone_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.od_zone_flows(clean(spark, tables_dir))
+
+
+def borough_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.borough_daily_summary(clean(spark, tables_dir))
+
+
+def weekday_hour_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.weekday_hour_volume(clean(spark, tables_dir))
+
+
+def airport_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.airport_trip_summary(clean(spark, tables_dir))
+
+
+def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.payment_mix(clean(spark, tables_dir))
+
+
+def vendor_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.vendor_reject_rates(tagged(spark, tables_dir))
+
+
+def reject_reason_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.reject_reason_pairs(silver.quarantine_table(tagged(spark, tables_dir)))
+
+
+def quarantine_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.quarantine_by_date(silver.quarantine_table(tagged(spark, tables_dir)))
+
+
+def monthly_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_table_checks(clean(spark, tables_dir))
+
+
+def unmatched_zone_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dim, n = zones(spark, tables_dir)
+    return reports.unmatched_zone_ids(silver.clean_table(tagged(spark, tables_dir), dim, n), dim)
+
+
+def top_revenue_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_revenue_zones(clean(spark, tables_dir))
+
+
+def fare_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.fare_quantiles_approx(clean(spark, tables_dir))
+
+
+def distinct_routes_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.distinct_routes_approx(clean(spark, tables_dir))
+
+
+def speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.speed_profile(clean(spark, tables_dir))
+
+
+# Raw batches -------------------------------------------------------------
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batch_reports.late_arrivals(raw_trips(spark, tables_dir))
+
+
+def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batch_reports.duplicate_report(raw_trips(spark, tables_dir))
+
+
+def field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batch_reports.field_profile(raw_trips(spark, tables_dir))
+
+
+def assign_trip_ids(spark: SparkSession, tables_dir: str, verify: bool = True) -> DataFrame:
+    """Stable trip ids with the first batch of each trip; raises if two keys share an id."""
+    typed = type_trips(raw_trips(spark, tables_dir), keep=["batch_id", "landed_at"])
+    ids = lineage.assign_trip_ids(typed)
+    if verify:
+        lineage.verify_unique_ids(ids)
+    return ids
+
+
+def month_window(spark: SparkSession, tables_dir: str, month: str = "2023-02-01") -> DataFrame:
+    return conform_month_window(silver.typed_trips(raw_trips(spark, tables_dir)), month)
+
+
+def earliest_n(spark: SparkSession, tables_dir: str, n: int = 200_000) -> DataFrame:
+    """First ``n`` trips of each pickup month; ties broken by the raw text fields in their API order."""
+    raw = raw_trips(spark, tables_dir)
+    text = {f: f"_text_{i}" for i, f in enumerate(RAW_FIELDS)}
+    with_text = raw.select(*RAW_FIELDS, *[F.col(f).alias(t) for f, t in text.items()])
+    typed = type_trips(with_text, keep=list(text.values()))
+    return sampling.earliest_n_by_month(typed, n, list(text.values()), TYPED_COLUMNS)
