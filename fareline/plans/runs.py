@@ -14,13 +14,14 @@ from fareline.operators.quality import dq_scorecard as _dq_scorecard
 from fareline.operators.quality import quality_gate as _quality_gate
 from fareline.operators.quality import run_counts as _run_counts
 from fareline.operators.quality import table_checks as _table_checks
-from fareline.operators import lineage, sampling
+from fareline.operators import lineage, paging, sampling
 from fareline.operators.conform import month_window as conform_month_window
 from fareline.operators.conform import type_trips
-from fareline.plans import batch_reports, gold, reports, silver
+from fareline.plans import batch_reports, extraction, gold, reports, silver
 from fareline.plans.refine import refine, report_frame
 from fareline.schemas import RAW_FIELDS, TAGGED_COLUMNS, TYPED_COLUMNS
 from fareline.session import new_work_dir, pin_utc
+from fareline.sources import raw_batches
 from fareline.sources.tables import read_table, write_partitioned
 from fareline.sources.zones import scan_zone_lookup as _scan_zone_lookup
 from fareline.sources.zones import zone_dimension, zone_lookup_problems
@@ -249,3 +250,53 @@ def earliest_n(spark: SparkSession, tables_dir: str, n: int = 200_000) -> DataFr
     with_text = raw.select(*RAW_FIELDS, *[F.col(f).alias(t) for f, t in text.items()])
     typed = type_trips(with_text, keep=list(text.values()))
     return sampling.earliest_n_by_month(typed, n, list(text.values()), TYPED_COLUMNS)
+
+
+# API request log ---------------------------------------------------------
+
+
+def api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return read_table(spark, tables_dir, "api_pages")
+
+
+def json_payload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paging.payload_rows(api_pages(spark, tables_dir))
+
+
+def extract_month_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paging.extraction_records(api_pages(spark, tables_dir))
+
+
+def extraction_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paging.extraction_status(api_pages(spark, tables_dir)).drop("last_requested_at")
+
+
+def extraction_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paging.extraction_overlap(paging.extraction_records(api_pages(spark, tables_dir)))
+
+
+def page_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paging.page_retry_report(api_pages(spark, tables_dir))
+
+
+def monthly_backfill(spark: SparkSession, tables_dir: str, first_month=None, last_month=None) -> DataFrame:
+    root = new_work_dir(spark, "bronze")
+    return extraction.monthly_backfill(spark, api_pages(spark, tables_dir), root, first_month, last_month)
+
+
+# Landed raw batches ------------------------------------------------------
+
+
+def land_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every raw batch as its own JSON-lines folder; report landed_at and rows per batch as read back."""
+    root = new_work_dir(spark, "landing")
+    raw_batches.land_batches(raw_trips(spark, tables_dir), root)
+    return raw_batches.batch_summary(raw_batches.scan_batches(spark, root))
+
+
+def scan_raw_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw batches, then read them all back as one table under the fixed schema."""
+    root = new_work_dir(spark, "landing")
+    raw_batches.land_batches(raw_trips(spark, tables_dir), root)
+    return raw_batches.scan_batches(spark, root)
