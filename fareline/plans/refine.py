@@ -94,12 +94,15 @@ def refine(
     database: str | None = "fareline",
     enforce_gate: bool = True,
     stage_root: str | None = None,
+    gate_blocks: bool = True,
 ) -> RefineReport:
     """Run the whole refinement; publish under ``out_root`` only when the gate passes.
 
     With ``enforce_gate`` a failing gate raises QualityGateError after the
     report is logged; otherwise the report is returned with ``published``
-    false. A rerun after a failure redoes all writes.
+    false. A rerun after a failure redoes all writes. ``gate_blocks=False``
+    evaluates and reports the gate but publishes regardless (for inspecting
+    a failing load); it implies no error.
     """
     pin_utc(spark)
     zones, zone_rows = scan_zone_lookup(zone_text)
@@ -112,7 +115,7 @@ def refine(
     failed = [n for n in (gate["failed_checks"] or "").split(",") if n]
     golds = gold_frames(staged, run_date)
 
-    if failed:
+    if failed and gate_blocks:
         split = staged.agg(
             F.count_if(F.col("reject_reason") == "").alias("clean_trips"),
             F.count_if(F.col("reject_reason") != "").alias("quarantine_trips"),
@@ -143,7 +146,7 @@ def refine(
         for name in GOLD_TABLES:
             catalog.register_external(spark, database, name, locations[name])
     counts = {name: spark.read.parquet(loc).count() for name, loc in locations.items()}
-    return RefineReport(counts, True, [], True, locations, database)
+    return RefineReport(counts, not failed, failed, True, locations, database)
 
 
 def report_frame(spark: SparkSession, report: RefineReport) -> DataFrame:

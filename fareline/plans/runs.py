@@ -17,7 +17,7 @@ from fareline.operators.quality import table_checks as _table_checks
 from fareline.operators import lineage, paging, sampling
 from fareline.operators.conform import month_window as conform_month_window
 from fareline.operators.conform import type_trips
-from fareline.plans import batch_reports, extraction, gold, reports, silver
+from fareline.plans import batch_reports, catalog, extraction, gold, published, reports, silver
 from fareline.plans.refine import refine, report_frame
 from fareline.schemas import RAW_FIELDS, TAGGED_COLUMNS, TYPED_COLUMNS
 from fareline.session import new_work_dir, pin_utc
@@ -84,8 +84,6 @@ def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build quarantined trips, write them by pickup date, register them, and return the stored table."""
-    from fareline.plans import catalog
-
     path = new_work_dir(spark, "quarantine_trips")
     write_partitioned(silver.quarantine_table(tagged(spark, tables_dir)), path)
     name = catalog.register_external(spark, "fareline_scratch", "quarantine_trips", path, "pickup_date")
@@ -300,3 +298,33 @@ def scan_raw_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "landing")
     raw_batches.land_batches(raw_trips(spark, tables_dir), root)
     return raw_batches.scan_batches(spark, root)
+
+
+# Published tables --------------------------------------------------------
+
+
+def _published(spark: SparkSession, tables_dir: str, database: str) -> None:
+    out = new_work_dir(spark, "published")
+    published.publish(
+        spark, raw_trips(spark, tables_dir), read_table(spark, tables_dir, "zone_lookup"), out, database
+    )
+
+
+def register_tables(spark: SparkSession, tables_dir: str, database: str = published.DEFAULT_DATABASE) -> DataFrame:
+    _published(spark, tables_dir, database)
+    return published.visible_tables(spark, database)
+
+
+def recover_partitions(spark: SparkSession, tables_dir: str, database: str = published.DEFAULT_DATABASE) -> DataFrame:
+    _published(spark, tables_dir, database)
+    return published.rows_per_date(spark, database)
+
+
+def preview_rows(spark: SparkSession, tables_dir: str, database: str = published.DEFAULT_DATABASE) -> DataFrame:
+    _published(spark, tables_dir, database)
+    return published.preview(spark, database)
+
+
+def sql_over_tables(spark: SparkSession, tables_dir: str, database: str = published.DEFAULT_DATABASE) -> DataFrame:
+    _published(spark, tables_dir, database)
+    return catalog.run_sql(spark, published.borough_revenue_sql(database))
