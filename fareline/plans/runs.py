@@ -17,7 +17,7 @@ from fareline.operators.quality import table_checks as _table_checks
 from fareline.operators import lineage, paging, sampling
 from fareline.operators.conform import month_window as conform_month_window
 from fareline.operators.conform import type_trips
-from fareline.plans import batch_reports, catalog, extraction, gold, published, reports, silver
+from fareline.plans import batch_reports, catalog, extraction, gold, incremental, published, reports, silver
 from fareline.plans.refine import refine, report_frame
 from fareline.schemas import RAW_FIELDS, TAGGED_COLUMNS, TYPED_COLUMNS
 from fareline.session import new_work_dir, pin_utc
@@ -328,3 +328,12 @@ def preview_rows(spark: SparkSession, tables_dir: str, database: str = published
 def sql_over_tables(spark: SparkSession, tables_dir: str, database: str = published.DEFAULT_DATABASE) -> DataFrame:
     _published(spark, tables_dir, database)
     return catalog.run_sql(spark, published.borough_revenue_sql(database))
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str, database: str = "fareline_incremental") -> DataFrame:
+    """Fold the raw batches one run per batch into fresh tables; return stored rows per (table, pickup_date)."""
+    out = new_work_dir(spark, "incremental")
+    incremental.refresh(
+        spark, raw_trips(spark, tables_dir), read_table(spark, tables_dir, "zone_lookup"), out, database
+    )
+    return incremental.stored_rows_per_date(spark, out)
