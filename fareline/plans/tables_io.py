@@ -1,0 +1,10 @@
+"""Reading the input tables of a folder by name."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fareline.sources.tables import read_table
+
+
+def read_zone_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone lookup as text columns (LocationID, Borough, Zone, service_zone)."""
+    return read_table(spark, tables_dir, "zone_lookup")
