@@ -17,7 +17,17 @@ from fareline.operators.quality import table_checks as _table_checks
 from fareline.operators import lineage, paging, sampling
 from fareline.operators.conform import month_window as conform_month_window
 from fareline.operators.conform import type_trips
-from fareline.plans import batch_reports, catalog, extraction, gold, incremental, published, reports, silver
+from fareline.plans import (
+    batch_reports,
+    catalog,
+    extraction,
+    gold,
+    incremental,
+    models,
+    published,
+    reports,
+    silver,
+)
 from fareline.plans.refine import refine, report_frame
 from fareline.schemas import RAW_FIELDS, TAGGED_COLUMNS, TYPED_COLUMNS
 from fareline.session import new_work_dir, pin_utc
@@ -337,3 +347,14 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, database: str = "f
         spark, raw_trips(spark, tables_dir), read_table(spark, tables_dir, "zone_lookup"), out, database
     )
     return incremental.stored_rows_per_date(spark, out)
+
+
+# Models ------------------------------------------------------------------
+
+
+def tip_pct_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.tip_pct_model(clean(spark, tables_dir))
+
+
+def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.trip_duration_model(clean(spark, tables_dir))
