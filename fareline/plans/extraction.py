@@ -66,3 +66,26 @@ def monthly_backfill(spark: SparkSession, pages: DataFrame, root: str, first_mon
     back = read_backfill(spark, root)
     months = records.select("window_start").distinct()
     return back.join(months, "window_start", "left_semi").select("window_start", "extract_id", "record_no", *RAW_FIELDS)
+
+
+def fetch_and_land(spark: SparkSession, url: str, windows, run_id: str, root: str, **options) -> DataFrame:
+    """Fetch each window from a live paged API in parallel and land one raw batch per window.
+
+    The request log is written next to the batches (it is the only copy of
+    what the API answered), the stop and cap rules are applied to it, and the
+    records of every successful window are landed; failed windows land nothing.
+    Returns the landed records of this run.
+    """
+    from fareline.sources.paged_api import fetch_request_log
+
+    log_path = f"{root.rstrip('/')}/_requests/{run_id}"
+    fetch_request_log(spark, url, windows, run_id, **options).write.mode("overwrite").parquet(log_path)
+    log = spark.read.parquet(log_path)
+    status = paging.extraction_status(log).select("extract_id", F.col("last_requested_at").alias("landed_at"))
+    records = paging.extraction_records(log).join(status, "extract_id")
+    batches = f"{root.rstrip('/')}/batches"
+    land_backfill(records.select("window_start", "extract_id", "record_no", *RAW_FIELDS, "landed_at"), batches)
+    runs = records.select("extract_id").distinct()
+    return read_backfill(spark, batches).join(runs, "extract_id", "left_semi").select(
+        "window_start", "extract_id", "record_no", *RAW_FIELDS
+    )
