@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.session import stage
+
 
 def with_min_support(grouped: DataFrame, min_rows: int, count_col: str = "trips") -> DataFrame:
     """Drop groups with fewer than ``min_rows`` rows (a HAVING clause)."""
@@ -63,6 +65,7 @@ def kth_smallest(
     accuracy: int = 10000,
     max_rank_rows: int = 200_000,
     max_rounds: int = 6,
+    stage_input: bool = True,
 ) -> DataFrame:
     """Per group, the k-th smallest non-null value, where k = ``k_of_n(n)`` for a group of n values (capped at n).
 
@@ -74,11 +77,15 @@ def kth_smallest(
     (or all candidates are equal) the exact value is picked by ranking that
     small set, so no task ever ranks a whole large group.
     Returns one row per group with a value: group_cols and ``out_col``.
+    The (group, value) projection is staged once (``stage_input``), since
+    every round reads it again.
     """
     g = list(group_cols)
     if not g:
         raise ValueError("kth_smallest needs at least one group column")
     vals = df.select(*g, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+    if stage_input:
+        vals = stage(vals, "kth-input")
     state = (
         vals.groupBy(*g)
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fareline import trips
 from fareline.functions.aggregate import exact_avg, exact_ratio_of_sums, exact_sum
 from fareline.operators.metrics import dense_rank_within, join_on_groups, lower_quantile_exact, with_min_support
+from fareline.session import stage
 
 ZONE_HOUR_COLUMNS = [
     "pu_borough",
@@ -86,9 +87,15 @@ def tipping_behavior(clean: DataFrame, min_trips: int = trips.MIN_TRIPS_PER_GROU
         aggs.append(F.round(F.percentile_approx("tip_pct", 0.5, 10000) * 100, 2).alias("median_tip_pct"))
         grouped = with_min_support(cards.groupBy(*keys).agg(*aggs), min_trips)
         return grouped.select(*TIPPING_COLUMNS)
+    cards = stage(cards.select(*keys, "tip_pct", "tip_amount"), "tipping-input")
     grouped = with_min_support(cards.groupBy(*keys).agg(*aggs), min_trips)
     medians = lower_quantile_exact(
-        join_on_groups(cards, grouped.select(*keys), keys, "left_semi"), keys, "tip_pct", 0.5, "_median"
+        join_on_groups(cards, grouped.select(*keys), keys, "left_semi"),
+        keys,
+        "tip_pct",
+        0.5,
+        "_median",
+        stage_input=False,
     )
     joined = join_on_groups(grouped, medians, keys, "left").select(
         *keys,

@@ -133,8 +133,8 @@ def refine(
         "clean_trips": f"{root}/silver/clean_trips",
         "quarantine_trips": f"{root}/silver/quarantine_trips",
     }
-    write_partitioned(staged_clean(staged), locations["clean_trips"])
-    write_partitioned(staged_quarantine(staged), locations["quarantine_trips"])
+    write_partitioned(staged_clean(staged), locations["clean_trips"], rebalance=False)
+    write_partitioned(staged_quarantine(staged), locations["quarantine_trips"], rebalance=False)
     version = f"v{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     for name, df in golds.items():
         locations[name] = f"{root}/gold/{name}/{version}"

@@ -30,7 +30,7 @@ from fareline.plans import (
 )
 from fareline.plans.refine import refine, report_frame
 from fareline.schemas import RAW_FIELDS, TAGGED_COLUMNS, TYPED_COLUMNS
-from fareline.session import new_work_dir, pin_utc
+from fareline.session import new_work_dir, pin_utc, stage
 from fareline.sources import raw_batches
 from fareline.sources.tables import read_table, write_partitioned
 from fareline.sources.zones import scan_zone_lookup as _scan_zone_lookup
@@ -243,6 +243,7 @@ def assign_trip_ids(spark: SparkSession, tables_dir: str, verify: bool = True) -
     typed = type_trips(raw_trips(spark, tables_dir), keep=["batch_id", "landed_at"])
     ids = lineage.assign_trip_ids(typed)
     if verify:
+        ids = stage(ids, "trip-ids")
         lineage.verify_unique_ids(ids)
     return ids
 

@@ -14,17 +14,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) ->
     return df.select(*columns) if columns else df
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "pickup_date") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "pickup_date", rebalance: bool = True) -> None:
     """Write by ``partition_col``, replacing only the partitions present in ``df``.
 
     The rows are rebalanced on the partition column first, so each write task
     holds few dates and a date is spread over several tasks only when it is
-    large (adaptive execution splits it). A null date lands in Spark's default
-    partition folder.
+    large (adaptive execution splits it). Input already clustered by the
+    partition column (such as a staged table written that way) can skip it.
+    A null date lands in Spark's default partition folder.
     """
+    if rebalance:
+        df = df.hint("rebalance", partition_col)
     (
-        df.hint("rebalance", partition_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

@@ -37,11 +37,17 @@ def scan_zone_lookup(zone_text: DataFrame, max_report: int = 10) -> tuple[DataFr
     (a few hundred zones), so both checks are cheap.
     """
     dim = zone_dimension(zone_text)
-    repeats = repeated_keys(dim, "zone_id").orderBy("zone_id").limit(max_report).collect()
-    if repeats:
-        ids = ", ".join(str(r["zone_id"]) for r in repeats)
+    per_id = dim.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n"))
+    summary = per_id.agg(
+        F.sum("n").alias("rows"),
+        F.sort_array(F.collect_list(F.when(F.col("zone_id").isNotNull() & (F.col("n") > 1), F.col("zone_id")))).alias(
+            "repeated"
+        ),
+    ).first()
+    if summary["repeated"]:
+        ids = ", ".join(str(i) for i in summary["repeated"][:max_report])
         raise DuplicateKeyError(f"zone lookup repeats zone_id {ids}")
-    return dim, dim.count()
+    return dim, int(summary["rows"] or 0)
 
 
 def zone_lookup_problems(zone_text: DataFrame) -> DataFrame:
