@@ -359,3 +359,127 @@ def tip_pct_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.trip_duration_model(clean(spark, tables_dir))
+
+
+# Single operators over the whole tables ------------------------------------
+# Each runs one building block of the refinement on its own, for inspection
+# and for checking that block in isolation.
+
+
+def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records conformed to exactly the 19 expected fields (missing ones added as null text)."""
+    from fareline.operators.conform import conform_columns as conform
+
+    return conform(raw_trips(spark, tables_dir), RAW_FIELDS, keep=["batch_id", "landed_at"])
+
+
+def cast_integers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six id and count fields typed as integers (through double, truncated)."""
+    from fareline.schemas import INT_FIELDS
+
+    return silver.typed_trips(raw_trips(spark, tables_dir)).select(*INT_FIELDS)
+
+
+def cast_doubles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance and the nine money fields typed as doubles."""
+    from fareline.schemas import DOUBLE_FIELDS
+
+    return silver.typed_trips(raw_trips(spark, tables_dir)).select(*DOUBLE_FIELDS)
+
+
+def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup and dropoff parsed as UTC timestamps; the flag passes through."""
+    return silver.typed_trips(raw_trips(spark, tables_dir)).select("pickup_ts", "dropoff_ts", "store_and_fwd_flag")
+
+
+def _features(spark: SparkSession, tables_dir: str, *cols) -> DataFrame:
+    from fareline.schemas import DEDUPE_KEY
+
+    return silver.featured_trips(raw_trips(spark, tables_dir)).select(*DEDUPE_KEY, *cols)
+
+
+def trip_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features(spark, tables_dir, "duration_min")
+
+
+def trip_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features(spark, tables_dir, "duration_min", "avg_mph")
+
+
+def calendar_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features(spark, tables_dir, "pickup_date", "pickup_hour", "day_of_week")
+
+
+def distance_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features(spark, tables_dir, "distance_band")
+
+
+def tip_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features(spark, tables_dir, "tip_amount", "fare_amount", "tip_pct")
+
+
+def airport_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features(spark, tables_dir, "ratecodeid", "airport_fee", "is_airport_trip")
+
+
+def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged trips with no rule broken (before zone names are added)."""
+    from fareline.operators.quality import clean_rows as keep_clean
+
+    return keep_clean(tagged(spark, tables_dir)).select(*TAGGED_COLUMNS)
+
+
+def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged trips with at least one rule broken."""
+    from fareline.operators.quality import quarantine_rows as keep_rejected
+
+    return keep_rejected(tagged(spark, tables_dir)).select(*TAGGED_COLUMNS)
+
+
+def pickup_zone_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips with the pickup zone's borough and name (left join; unmatched keep nulls)."""
+    from fareline.operators.enrich import lookup_join
+    from fareline.operators.quality import clean_rows as keep_clean
+
+    dim, n = zones(spark, tables_dir)
+    return lookup_join(
+        keep_clean(tagged(spark, tables_dir)), dim, "pulocationid", "zone_id", {"borough": "pu_borough", "zone": "pu_zone"}, n
+    )
+
+
+def dropoff_zone_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips with the dropoff zone's borough and name (the same lookup in a second role)."""
+    from fareline.operators.enrich import lookup_join
+    from fareline.operators.quality import clean_rows as keep_clean
+
+    dim, n = zones(spark, tables_dir)
+    return lookup_join(
+        keep_clean(tagged(spark, tables_dir)), dim, "dolocationid", "zone_id", {"borough": "do_borough", "zone": "do_zone"}, n
+    )
+
+
+def known_borough_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips whose pickup borough is known (not null and not the unknown label)."""
+    return gold.known_borough(clean(spark, tables_dir))
+
+
+def card_fare_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean card trips with a positive fare, the trips whose tips are recorded."""
+    return gold.card_fares(clean(spark, tables_dir))
+
+
+def min_support_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone, weekday and hour groups of known boroughs with at least the minimum number of trips, before ranking."""
+    from fareline.operators.metrics import with_min_support
+
+    grouped = gold.known_borough(clean(spark, tables_dir)).groupBy("pu_borough", "pu_zone", "day_of_week", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    return with_min_support(grouped, trips.MIN_TRIPS_PER_GROUP)
+
+
+def rank_in_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ranked zone with its weekday-hour slot, revenue rate and dense rank."""
+    return zone_hour_earnings(spark, tables_dir).select(
+        "day_of_week", "pickup_hour", "pu_borough", "pu_zone", "revenue_per_min", "rank_in_slot"
+    )
