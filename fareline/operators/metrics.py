@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from fareline.session import stage
 
 
+# Per-group state is broadcast when there are at most this many groups.
+BROADCAST_GROUP_LIMIT = 1_000_000
+
+
 def with_min_support(grouped: DataFrame, min_rows: int, count_col: str = "trips") -> DataFrame:
     """Drop groups with fewer than ``min_rows`` rows (a HAVING clause)."""
     return grouped.filter(F.col(count_col) >= F.lit(min_rows))
@@ -25,15 +29,20 @@ def dense_rank_within(df: DataFrame, partition_cols, order: Column, name: str) -
     return df.withColumn(name, F.dense_rank().over(w))
 
 
-def join_on_groups(left: DataFrame, right: DataFrame, cols, how: str = "inner") -> DataFrame:
+def join_on_groups(left: DataFrame, right: DataFrame, cols, how: str = "inner", broadcast_right: bool = False) -> DataFrame:
     """Join on group columns where null matches null; the result keeps one copy of each group column.
 
     The right side's group columns are renamed first, so joining two frames
-    derived from the same input is unambiguous.
+    derived from the same input is unambiguous. ``broadcast_right`` ships the
+    right side to every task; pass it only for a right side of proven small
+    size (one row per group, with a counted number of groups), so a hot group
+    on the left never lands in one task.
     """
     cols = list(cols)
     tmp = {c: f"_r_{i}" for i, c in enumerate(cols)}
     r = right.select(*[F.col(c).alias(tmp[c]) if c in tmp else F.col(c) for c in right.columns])
+    if broadcast_right:
+        r = F.broadcast(r)
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(tmp[c])) for c in cols])
     return left.join(r, cond, how).drop(*tmp.values())
 
@@ -98,13 +107,15 @@ def kth_smallest(
             "_hi",
         )
     )
+    state = stage(state, "kth-state")
+    small = state.count() <= BROADCAST_GROUP_LIMIT
     fractions = [i / grid for i in range(grid + 1)]
     for _ in range(max_rounds):
         pending = state.filter((F.col("_lo") != F.col("_hi")) & (F.col("_cnt") > max_rank_rows))
         if pending.isEmpty():
             break
         bounds = pending.select(*g, "_k", "_below", "_cnt", "_lo", "_hi")
-        cand = join_on_groups(vals, bounds, g).filter(
+        cand = join_on_groups(vals, bounds, g, broadcast_right=small).filter(
             (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
         )
         sketch = cand.groupBy(*g, "_k", "_below", "_cnt", "_lo", "_hi").agg(
@@ -118,25 +129,25 @@ def kth_smallest(
             F.element_at("_q", i_lo + 1).alias("_nlo"),
             F.element_at("_q", i_hi + 1).alias("_nhi"),
         )
-        checked = join_on_groups(cand.select(*g, "_v"), proposal, g)
+        checked = join_on_groups(cand.select(*g, "_v"), proposal, g, broadcast_right=small)
         recount = checked.groupBy(*g, "_nlo", "_nhi").agg(
             F.count_if(F.col("_v") < F.col("_nlo")).alias("_skip"),
             F.count_if((F.col("_v") >= F.col("_nlo")) & (F.col("_v") <= F.col("_nhi"))).alias("_ncnt"),
         )
-        merged = join_on_groups(state, recount, g, "left")
+        merged = join_on_groups(state, recount, g, "left", broadcast_right=small)
         nbelow = F.col("_below") + F.col("_skip")
         valid = F.col("_nlo").isNotNull() & (nbelow < F.col("_k")) & (F.col("_k") <= nbelow + F.col("_ncnt"))
-        state = merged.select(
+        state = stage(merged.select(
             *g,
             "_k",
             F.when(valid, nbelow).otherwise(F.col("_below")).alias("_below"),
             F.when(valid, F.col("_ncnt")).otherwise(F.col("_cnt")).alias("_cnt"),
             F.when(valid, F.col("_nlo")).otherwise(F.col("_lo")).alias("_lo"),
             F.when(valid, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
-        )
+        ), "kth-state")
     settled = state.filter(F.col("_lo") == F.col("_hi")).select(*g, F.col("_lo").alias(out_col))
     open_groups = state.filter(F.col("_lo") != F.col("_hi"))
-    cand = join_on_groups(vals, open_groups.select(*g, "_k", "_below", "_lo", "_hi"), g).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    cand = join_on_groups(vals, open_groups.select(*g, "_k", "_below", "_lo", "_hi"), g, broadcast_right=small).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     w = Window.partitionBy(*g).orderBy("_v")
     ranked = cand.withColumn("_rn", F.row_number().over(w))
     picked = ranked.filter(F.col("_below") + F.col("_rn") == F.col("_k")).select(*g, F.col("_v").alias(out_col))

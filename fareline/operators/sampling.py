@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.derive import month_start
-from fareline.operators.metrics import join_on_groups, kth_smallest
+from fareline.operators.metrics import BROADCAST_GROUP_LIMIT, join_on_groups, kth_smallest
 from fareline.session import stage
 
 
@@ -16,8 +16,9 @@ def earliest_n_per_group(df: DataFrame, group_cols, order_col: str, tie_cols, n:
     cut-off, about n per group, are then ranked.
     """
     df = stage(df, "earliest-input")
-    cut = kth_smallest(df, group_cols, order_col, lambda cnt: F.lit(n), "_cut", stage_input=False)
-    candidates = join_on_groups(df, cut, group_cols).filter(F.col(order_col) <= F.col("_cut")).drop("_cut")
+    cut = stage(kth_smallest(df, group_cols, order_col, lambda cnt: F.lit(n), "_cut", stage_input=False), "cutoffs")
+    few = cut.count() <= BROADCAST_GROUP_LIMIT
+    candidates = join_on_groups(df, cut, group_cols, broadcast_right=few).filter(F.col(order_col) <= F.col("_cut")).drop("_cut")
     w = Window.partitionBy(*group_cols).orderBy(
         F.col(order_col).asc(), *[F.col(c).asc_nulls_first() for c in tie_cols]
     )

@@ -74,7 +74,8 @@ def tipping_behavior(clean: DataFrame, min_trips: int = trips.MIN_TRIPS_PER_GROU
 
     The median is approximate (mergeable sketch) by default; ``exact_median``
     gives the exact lower median instead, computed without ranking whole
-    groups in one task.
+    groups in one task. The groups are bounded by the zone lookup's boroughs
+    x 24 hours x 5 bands x 2 flags, so their list is broadcast.
     """
     keys = ["pu_borough", "pickup_hour", "distance_band", "is_airport_trip"]
     cards = card_fares(clean)
@@ -90,7 +91,7 @@ def tipping_behavior(clean: DataFrame, min_trips: int = trips.MIN_TRIPS_PER_GROU
     cards = stage(cards.select(*keys, "tip_pct", "tip_amount"), "tipping-input")
     grouped = with_min_support(cards.groupBy(*keys).agg(*aggs), min_trips)
     medians = lower_quantile_exact(
-        join_on_groups(cards, grouped.select(*keys), keys, "left_semi"),
+        join_on_groups(cards, grouped.select(*keys), keys, "left_semi", broadcast_right=True),
         keys,
         "tip_pct",
         0.5,
