@@ -8,9 +8,10 @@ under ANSI mode.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain decimal notation with an optional exponent, or the words for not-a-number and infinity.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_NUMBER_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
+# Characters that end a number with a type suffix ("1d", "2.5F"), which Spark's cast would accept.
+TYPE_SUFFIXES = ["D", "F"]
+# Characters that may precede such a suffix.
+NUMBER_TAIL = [str(d) for d in range(10)] + ["."]
 
 # Pickup and dropoff times: ISO date and time, optional fraction of a second, no zone.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]"
@@ -21,10 +22,19 @@ def _col(c) -> Column:
 
 
 def parse_double(c) -> Column:
-    """Text to double; surrounding spaces ignored; NaN text gives not-a-number; anything else null."""
+    """Text to double; surrounding spaces ignored; NaN text gives not-a-number; anything else null.
+
+    Spark's cast reads plain decimals, exponents, NaN and Infinity, and also
+    Java literal forms (a type suffix as in "1d", hexadecimal as in "0x1p4"),
+    which are not numbers in the API's text; those are refused with plain
+    string tests rather than a regular expression, which costs more per value.
+    """
     text = F.trim(_col(c))
-    looks_numeric = text.rlike(NUMBER_PATTERN) | text.rlike(SPECIAL_NUMBER_PATTERN)
-    return F.when(looks_numeric, text.try_cast("double"))
+    upper = F.upper(text)
+    java_literal = (
+        F.substring(upper, -1, 1).isin(*TYPE_SUFFIXES) & F.substring(text, -2, 1).isin(*NUMBER_TAIL)
+    ) | upper.contains("X") | upper.contains("P")
+    return F.when(~java_literal, text.try_cast("double"))
 
 
 def parse_int(c) -> Column:

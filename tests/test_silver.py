@@ -132,3 +132,21 @@ def test_month_window_is_half_open(spark):
     typed = type_trips(spark.createDataFrame(rows, raw_schema()))
     kept = [r["pickup_ts"] for r in month_window(typed, "2023-02-01").collect()]
     assert sorted(kept) == [dt.datetime(2023, 2, 1), dt.datetime(2023, 2, 28, 23, 59, 59, 999000)]
+
+
+# Number texts made up for the test: plain forms, special words and Java literal forms that must not parse.
+NUMBER_TEXTS = {
+    "1.": 1.0, ".5": 0.5, "-.5e-3": -0.0005, "+1": 1.0, " 1 ": 1.0, "1E5": 100000.0, "inf": float("inf"),
+    "-Infinity": float("-inf"), "1d": None, "12.5D": None, "1.f": None, "0x1p4": None, "0x10": None,
+    "1e": None, "e5": None, "--1": None, "1.2.3": None, "": None, "1,5": None, "1_0": None, ".": None,
+}
+
+
+def test_number_texts(spark):
+    from fareline.functions.parse import parse_double
+
+    df = spark.createDataFrame([(k,) for k in NUMBER_TEXTS], "s string")
+    got = {r["s"]: r["v"] for r in df.select("s", parse_double("s").alias("v")).collect()}
+    assert got == NUMBER_TEXTS
+    nan = spark.createDataFrame([("NaN",), (" nan ",)], "s string").select(parse_double("s").alias("v")).collect()
+    assert all(r["v"] != r["v"] for r in nan)
