@@ -135,16 +135,16 @@ def refine(
     }
     write_partitioned(staged_clean(staged), locations["clean_trips"], rebalance=False)
     write_partitioned(staged_quarantine(staged), locations["quarantine_trips"], rebalance=False)
-    version = f"v{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-    for name, df in golds.items():
-        locations[name] = f"{root}/gold/{name}/{version}"
-        df.repartition(1).write.mode("overwrite").parquet(locations[name])
-
     if database:
         for name in SILVER_TABLES:
             catalog.register_external(spark, database, name, locations[name], "pickup_date")
-        for name in GOLD_TABLES:
-            catalog.register_external(spark, database, name, locations[name])
+        for name, df in golds.items():
+            locations[name] = catalog.publish_snapshot(spark, df, f"{root}/gold/{name}", database, name)
+    else:
+        version = f"v{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+        for name, df in golds.items():
+            locations[name] = f"{root}/gold/{name}/{version}"
+            df.repartition(1).write.mode("errorifexists").parquet(locations[name])
     counts = {name: spark.read.parquet(loc).count() for name, loc in locations.items()}
     return RefineReport(counts, not failed, failed, True, locations, database)
 
