@@ -39,7 +39,7 @@ from fareline.sources.zones import zone_dimension, zone_lookup_problems
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_utc(spark)
-    return read_table(spark, tables_dir, "raw_trips")
+    return read_table(spark, tables_dir, "raw_trips", spread=True)
 
 
 def zones(spark: SparkSession, tables_dir: str):

@@ -8,10 +8,29 @@ replaced as a whole.
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``; ``columns`` prunes the scan."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None, spread: bool = False) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet``; ``columns`` prunes the scan.
+
+    With ``spread``, an input that scans as fewer partitions than the cluster
+    has cores (one large file with few row groups, say) is dealt round-robin
+    over the cores first, so the per-row work after the scan (parsing, the
+    partial aggregations) runs in parallel. An input of many files already
+    scans in many partitions and is left alone.
+    """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    if spread:
+        df = spread_over_cores(df)
+    return df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than that."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "pickup_date", rebalance: bool = True) -> None:
