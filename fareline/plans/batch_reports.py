@@ -111,3 +111,28 @@ def field_profile(raw: DataFrame) -> DataFrame:
         F.sum("_bad").alias("unparsed"),
         F.count_if(F.col("value").isNotNull()).alias("distinct_values"),
     )
+
+
+def batch_reject_rates(raw: DataFrame, rules) -> DataFrame:
+    """Per landed batch: deduplicated trips it first brought, how many break a rule, and the share.
+
+    Each trip counts under the batch that first landed it (earliest landed_at,
+    then smallest batch_id), found in the same aggregation as the survivor, so
+    a batch that re-lands earlier months is not blamed for them.
+    """
+    from fareline.operators.dedupe import keep_smallest
+    from fareline.operators.features import add_trip_features
+    from fareline.operators.quality import tag_rejects
+    from fareline.schemas import SURVIVOR_ORDER
+
+    typed = type_trips(raw, keep=["batch_id", "landed_at"])
+    kept = keep_smallest(typed, DEDUPE_KEY, SURVIVOR_ORDER, carry=[("_first", F.min(F.struct("landed_at", "batch_id")))])
+    tagged = tag_rejects(add_trip_features(kept), rules)
+    return (
+        tagged.groupBy(F.col("_first.batch_id").alias("batch_id"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(F.col("reject_reason") != "").alias("rejected"),
+        )
+        .select("batch_id", "trips", "rejected", F.round(F.col("rejected") * 100.0 / F.col("trips"), 3).alias("reject_pct"))
+    )

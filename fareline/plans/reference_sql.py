@@ -513,3 +513,13 @@ REGISTER_TABLES_SQL = " UNION ALL ".join(
     f"count(*) AS visible_rows FROM ({sql})"
     for name, part, sql in _TABLE_COUNT_SOURCES
 )
+
+BATCH_REJECT_RATES_SQL = with_steps(f"""
+, firsts AS (
+  SELECT {KEY}, arg_min(batch_id, (landed_at, batch_id)) AS batch_id FROM typed GROUP BY ALL
+)
+SELECT f.batch_id, count(*) AS trips, count(*) FILTER (WHERE t.reject_reason <> '') AS rejected,
+  {share_rounded("count(*) FILTER (WHERE t.reject_reason <> '')", "count(*)", 3)} AS reject_pct
+FROM tagged t JOIN firsts f ON {" AND ".join(f"t.{c} IS NOT DISTINCT FROM f.{c}" for c in KEY.split(", "))}
+GROUP BY f.batch_id
+""")

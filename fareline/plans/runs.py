@@ -238,6 +238,10 @@ def field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_reports.field_profile(raw_trips(spark, tables_dir))
 
 
+def batch_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batch_reports.batch_reject_rates(raw_trips(spark, tables_dir), trips.ROW_RULES)
+
+
 def assign_trip_ids(spark: SparkSession, tables_dir: str, verify: bool = True) -> DataFrame:
     """Stable trip ids with the first batch of each trip; raises if two keys share an id."""
     typed = type_trips(raw_trips(spark, tables_dir), keep=["batch_id", "landed_at"])

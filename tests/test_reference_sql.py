@@ -48,6 +48,7 @@ CASES = {
     "scan_raw_batches": (runs.scan_raw_batches, R.SCAN_RAW_BATCHES_SQL),
     "register_tables": (runs.register_tables, R.REGISTER_TABLES_SQL),
     "recover_partitions": (runs.recover_partitions, R.ROWS_PER_DATE_SQL),
+    "batch_reject_rates": (runs.batch_reject_rates, R.BATCH_REJECT_RATES_SQL),
 }
 
 
