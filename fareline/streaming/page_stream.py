@@ -1,8 +1,9 @@
 """Ingest API page responses as they arrive; land each extraction's records once it completes.
 
 Every micro-batch of request rows is appended to a request log (one folder
-per micro-batch, rewritten as a whole if the micro-batch is replayed). The
-extractions the micro-batch touched are then replayed from the log with the
+per micro-batch, rewritten as a whole if the micro-batch is replayed, and
+split by extraction so that reading one extraction's requests prunes the
+rest). The extractions the micro-batch touched are then replayed from the log with the
 batch rules (``fareline.operators.paging``): their status is rewritten, and
 the records of those that succeeded are written to one folder per
 extraction, replacing any earlier copy, so records land once however often
@@ -56,9 +57,11 @@ def start_page_ingest(
     paths = _paths(out_root)
 
     def ingest(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths['log']}/epoch={epoch_id}")
-        touched = batch.select("extract_id").distinct()
-        log = spark.read.parquet(paths["log"]).drop("epoch").join(touched, "extract_id", "left_semi")
+        batch.write.mode("overwrite").partitionBy("extract_id").parquet(f"{paths['log']}/epoch={epoch_id}")
+        touched = [r["extract_id"] for r in batch.select("extract_id").distinct().collect()]
+        if not touched:
+            return
+        log = spark.read.parquet(paths["log"]).filter(F.col("extract_id").isin(touched)).drop("epoch")
         status = paging.extraction_status(log)
         (
             status.write.mode("overwrite")
