@@ -7,8 +7,10 @@ so the split is the same on every run and independent of partitioning.
 """
 
 from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from fareline.schemas import DEDUPE_KEY
 
 HOLDOUT_PERCENT = 20
 MAX_DISTANCE_MILES = 100.0
+# Regularisation strengths tried; the one with the lowest error on a validation share of the training trips is kept.
+REG_PARAMS = [0.001, 0.01, 0.1, 1.0, 10.0]
 
 
 def holdout_flag(percent: int = HOLDOUT_PERCENT):
@@ -29,18 +33,22 @@ def _finite(c):
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
-def _pipeline(categorical, numeric, label: str, prediction: str) -> Pipeline:
+def _pipeline(categorical, numeric, label: str, prediction: str) -> TrainValidationSplit:
+    """One-hot categories, assemble, ridge regression; the strength is chosen on a validation share."""
     indexed = [f"_{c}_idx" for c in categorical]
     encoded = [f"_{c}_vec" for c in categorical]
+    regression = LinearRegression(featuresCol="_features", labelCol=label, predictionCol=prediction, elasticNetParam=0.0)
     stages = [
         StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded + numeric, outputCol="_features", handleInvalid="skip"),
-        LinearRegression(
-            featuresCol="_features", labelCol=label, predictionCol=prediction, regParam=0.01, elasticNetParam=0.0
-        ),
+        regression,
     ]
-    return Pipeline(stages=stages)
+    grid = ParamGridBuilder().addGrid(regression.regParam, REG_PARAMS).build()
+    evaluator = RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="rmse")
+    return TrainValidationSplit(
+        estimator=Pipeline(stages=stages), estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8, seed=7
+    )
 
 
 def tip_model_frame(clean: DataFrame) -> DataFrame:
@@ -62,7 +70,7 @@ def tip_pct_model(clean: DataFrame) -> DataFrame:
     """Fit on the training trips; score the held-out trips: actual and predicted tip percentage."""
     data = tip_model_frame(clean)
     pipeline = _pipeline(["pu_zone_id", "hour", "day_of_week"], ["distance", "airport"], "tip_pct", "predicted_tip_pct")
-    model = pipeline.fit(data.filter(~F.col("held_out")))
+    model = pipeline.fit(data.filter(~F.col("held_out"))).bestModel
     scored = model.transform(data.filter(F.col("held_out")))
     return scored.select(
         *DEDUPE_KEY,
@@ -105,7 +113,7 @@ def trip_duration_model(clean: DataFrame, far_sigmas: float = 3.0) -> DataFrame:
         ["pu_zone_id", "do_zone_id", "hour"], ["distance", "log_distance"], "duration_min", "expected_duration_min"
     )
     train = data.filter(~F.col("held_out"))
-    model = pipeline.fit(train)
+    model = pipeline.fit(train).bestModel
     spread = model.stages[-1].summary.rootMeanSquaredError
     scored = model.transform(data)
     residual = F.col("duration_min") - F.col("expected_duration_min")

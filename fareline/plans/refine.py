@@ -106,8 +106,6 @@ def refine(
     """
     pin_utc(spark)
     zones, zone_rows = scan_zone_lookup(zone_text)
-    if run_date is None:
-        run_date = _dt.date.today()
     stage_path = f"{stage_root or new_work_dir(spark, 'refine-stage')}/tagged"
     staged = stage_tagged(spark, raw, zones, zone_rows, stage_path)
 
