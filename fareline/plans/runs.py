@@ -34,7 +34,7 @@ from fareline.session import new_work_dir, pin_utc, stage
 from fareline.sources import raw_batches
 from fareline.sources.tables import read_table, write_partitioned
 from fareline.sources.zones import scan_zone_lookup as _scan_zone_lookup
-from fareline.sources.zones import zone_dimension, zone_lookup_problems
+from fareline.sources.zones import zone_lookup_problems
 
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

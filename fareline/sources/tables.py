@@ -49,21 +49,4 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "pickup_dat
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
-    )
-
-
-def write_snapshot(df: DataFrame, path: str, files: int = 1) -> None:
-    """Replace the table at ``path`` as a whole with ``files`` files.
-
-    The new rows are computed before the old files are removed, so the
-    written folder holds exactly the new rows. Gold tables are small
-    (bounded by zones x weekdays x hours), so a single file is the default.
-    """
-    df.repartition(files).write.mode("overwrite").parquet(path)
-
-
-def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    )
\ No newline at end of file

@@ -24,11 +24,6 @@ def zone_dimension(zone_text: DataFrame) -> DataFrame:
     )
 
 
-def repeated_keys(dim: DataFrame, key: str) -> DataFrame:
-    """Non-null key values that occur more than once, with their counts."""
-    return dim.filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") > 1)
-
-
 def scan_zone_lookup(zone_text: DataFrame, max_report: int = 10) -> tuple[DataFrame, int]:
     """Validated zone dimension and its row count.
 
