@@ -62,9 +62,11 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
         )
     )
     typed = type_trips(raw, keep=["batch_id"])
-    distinct_rows = typed.select(*TYPED_COLUMNS).distinct()
+    rest = [c for c in TYPED_COLUMNS if c not in DEDUPE_KEY]
     conflicting = (
-        distinct_rows.groupBy(*DEDUPE_KEY).agg(F.count(F.lit(1)).alias("_versions")).filter(F.col("_versions") > 1)
+        typed.groupBy(*DEDUPE_KEY)
+        .agg(F.count_distinct(F.struct(*rest)).alias("_versions"))
+        .filter(F.col("_versions") > 1)
     )
     batch_keys = typed.select("batch_id", *DEDUPE_KEY).distinct()
     per_batch_conflicts = (
