@@ -14,7 +14,7 @@ window, the stopping page is found, and only then are the bodies of the
 pages that count exploded into records.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,68 +68,84 @@ def page_answers(pages: DataFrame) -> DataFrame:
 def extraction_pages(pages: DataFrame) -> DataFrame:
     """Per requested page: whether the replay reads it, and how many records it contributes.
 
+    Reading only goes past a page that was answered, parsed, full, and left
+    the cap unreached, so every page before the one where reading ends is
+    full: page i starts at record i * page_limit. The ending page is therefore
+    the lowest page index whose own answer stops reading, or the lowest index
+    that was never requested, whichever comes first; both are plain
+    per-extraction minimums, so no extraction's pages need to be ordered in
+    one task. Pages whose offset is not a multiple of the limit are never
+    needed and are ignored.
+
     Columns: extract_id, window_start, page_offset, page_no, used (page read
     under the rule), record_base (records held before the page), take (records
     kept from it), plus the per-extraction outcome: succeeded, pages_used, records.
     """
     answers = page_answers(pages)
+    size = F.size(parse_page(F.col("_answer.body")))
     meta = answers.select(
         "extract_id",
         "window_start",
         "max_rows",
         "page_limit",
         "page_offset",
-        F.size(parse_page(F.col("_answer.body"))).alias("_n"),
-    ).withColumn("_n", F.when(F.col("_n") >= 0, F.col("_n")))
-    by_offset = Window.partitionBy("extract_id").orderBy("page_offset")
-    before = by_offset.rowsBetween(Window.unboundedPreceding, -1)
+        F.when(size >= 0, size).alias("_n"),
+        F.when(F.col("page_offset") % F.col("page_limit") == 0, F.col("page_offset") / F.col("page_limit"))
+        .cast("long")
+        .alias("page_no"),
+    ).filter(F.col("page_no").isNotNull())
     cap = F.col("max_rows")
-    through = F.sum("_n").over(by_offset.rowsBetween(Window.unboundedPreceding, 0))
-    step = (
-        meta.withColumn("page_no", (F.row_number().over(by_offset) - 1).cast("long"))
-        .withColumn("record_base", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
-        .withColumn("_through", through)
-        .withColumn("_in_place", F.col("page_offset") == F.col("page_no") * F.col("page_limit"))
-    )
-    # A page lets reading go on when it sits at its expected offset, parsed, was full, and the cap is not reached.
     goes_on = (
-        F.col("_in_place")
-        & F.col("_n").isNotNull()
+        F.col("_n").isNotNull()
         & (F.col("_n") == F.col("page_limit"))
-        & (cap.isNull() | (F.col("_through") < cap))
-    )
-    step = step.withColumn("_goes_on", F.coalesce(goes_on, F.lit(False)))
-    reached = F.coalesce(F.min(F.col("_goes_on").cast("int")).over(before), F.lit(1)) == 1
-    step = step.withColumn("_reached", reached)
-    # The page where reading ends: reached and not going on. It succeeds when it was answered and in place.
-    last = F.col("_reached") & ~F.col("_goes_on")
-    ends_ok = F.col("_in_place") & F.col("_n").isNotNull()
-    per_extraction = Window.partitionBy("extract_id")
-    step = (
-        step.withColumn("_end_no", F.min(F.when(last, F.col("page_no"))).over(per_extraction))
-        .withColumn("_end_ok", F.max(F.when(last, ends_ok)).over(per_extraction))
-        .withColumn("succeeded", F.coalesce(F.col("_end_ok"), F.lit(False)))
-    )
-    used = F.col("_reached") & F.col("_in_place") & F.col("_n").isNotNull()
+        & (cap.isNull() | ((F.col("page_no") + 1) * F.col("page_limit") < cap))
+    )
+    ends = meta.groupBy("extract_id").agg(
+        F.min(F.when(~F.coalesce(goes_on, F.lit(False)), F.col("page_no"))).alias("_end_no"),
+        F.count(F.lit(1)).alias("_pages"),
+    )
+    candidates = meta.select("extract_id", (F.col("page_no") + 1).alias("page_no")).unionByName(
+        meta.select("extract_id", F.lit(0).cast("long").alias("page_no")).distinct()
+    )
+    gaps = (
+        candidates.join(meta.select("extract_id", "page_no"), ["extract_id", "page_no"], "left_anti")
+        .groupBy("extract_id")
+        .agg(F.min("page_no").alias("_gap_no"))
+    )
+    outcome = ends.join(gaps, "extract_id", "left")
+    n_extractions = outcome.count()
+    if n_extractions <= 1_000_000:
+        outcome = F.broadcast(outcome)
+    step = meta.join(outcome, "extract_id")
+    stop_no = F.least(F.coalesce(F.col("_end_no"), F.col("_gap_no")), F.col("_gap_no"))
+    step = step.withColumn("_stop_no", stop_no)
+    end_ok = (F.col("_end_no").isNotNull()) & (F.col("_end_no") < F.col("_gap_no"))
+    step = step.withColumn("_end_ok", end_ok)
+    end_page = meta.join(outcome.select("extract_id", "_end_no"), "extract_id").filter(
+        F.col("page_no") == F.col("_end_no")
+    ).select("extract_id", F.col("_n").alias("_end_n"))
+    step = step.join(F.broadcast(end_page) if n_extractions <= 1_000_000 else end_page, "extract_id", "left")
+    succeeded = F.col("_end_ok") & F.col("_end_n").isNotNull()
+    base = F.col("page_no") * F.col("page_limit")
+    used = F.col("page_no") < F.col("_stop_no") + F.when(succeeded, 1).otherwise(0)
     take = F.when(
-        F.col("succeeded") & used,
-        F.greatest(
-            F.lit(0),
-            F.least(F.col("_n"), F.coalesce(cap - F.col("record_base"), F.col("_n"))),
-        ),
+        succeeded & used, F.greatest(F.lit(0), F.least(F.col("_n"), F.coalesce(cap - base, F.col("_n"))))
+    )
+    records = F.when(
+        succeeded,
+        F.least(F.col("_end_no") * F.col("page_limit") + F.col("_end_n"), F.coalesce(cap, F.lit(1 << 62))),
     )
-    step = step.withColumn("used", used).withColumn("take", F.coalesce(take, F.lit(0)).cast("long"))
     return step.select(
         "extract_id",
         "window_start",
         "page_offset",
         "page_no",
-        "used",
-        "record_base",
-        "take",
-        "succeeded",
-        F.count_if("used").over(per_extraction).alias("pages_used"),
-        F.sum("take").over(per_extraction).alias("records"),
+        used.alias("used"),
+        base.cast("long").alias("record_base"),
+        F.coalesce(take, F.lit(0)).cast("long").alias("take"),
+        F.coalesce(succeeded, F.lit(False)).alias("succeeded"),
+        (F.col("_stop_no") + F.when(succeeded, 1).otherwise(0)).cast("long").alias("pages_used"),
+        F.coalesce(records, F.lit(0)).cast("long").alias("records"),
     )
 
 
