@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fareline.llm.text import utf8
 
 SHINGLE_WORDS = 5
-BINS = 512
+BINS = 256
 #: Low-order bits kept of each bin's minimum.
 BITS = 4
 
