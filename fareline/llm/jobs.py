@@ -1,9 +1,11 @@
 """One job per function of (spark, tables folder) over the text corpus; each returns one row per document or page."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import html_text, licenses, mixing, quality, simhash
+from fareline.llm import html_text, katz, licenses, mixing, pieces, quality, simhash, substrings
 from fareline.llm.text import read, words
 
 
@@ -18,6 +20,13 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(docs, shingle_words=3, radius=2).select("doc_id", "fingerprint", "component_id")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in runs of 20 words seen earlier, and a digest of the words that stay."""
+    cut = substrings.remove_repeats(read(spark, tables_dir, "documents", "doc_id", "text"), window=20)
+    kept = F.array_join(words(F.col("row.text")), " ")
+    return cut.select("row.doc_id", "n_words", "n_removed", F.sha2(F.encode(kept, "UTF-8"), 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     pages = read(spark, tables_dir, "pages", "page_id", "url", "html")
@@ -25,6 +34,24 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def vocabulary() -> pieces.Vocabulary:
+    """The 32,000-piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as piece ids of the vocabulary."""
+    docs = read(spark, tables_dir, "documents", "doc_id", "text")
+    return pieces.encode(docs, vocabulary()).withColumn("n_pieces", F.size("pieces"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under a word bigram model that nine tenths of the documents teach."""
+    docs = read(spark, tables_dir, "documents", "doc_id", "text")
+    scores = katz.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the quality rules measure in every document, and whether they keep it."""
     assessed = quality.assess(read(spark, tables_dir, "documents", "doc_id", "lang", "text"))

@@ -233,10 +233,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Cut every word that lies in a run of ``window`` words which also starts earlier in the corpus.
 
     Earlier means a smaller id, or the same document at an earlier word; all
-    runs are judged on the input. Returns the columns of ``docs`` in their order
-    with the shortened text, and ``result`` with ``n_words`` and ``n_removed``.
-    White space after a removed word goes with it; a text that loses nothing
-    stays as it is.
+    runs are judged on the input. Returns ``row``, the columns of ``docs`` as a
+    struct with the shortened text, ``n_words`` and ``n_removed``. White space
+    after a removed word goes with it; a text that loses nothing stays as it is.
 
     A null text stays null and has no words; a null id comes before all others.
     Rows that repeat both id and text count as one document.
@@ -253,8 +252,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     joined = keyed.join(spans, _same_text(keyed, spans), "left").select(keyed["id"], *(["others"] if others else []), cut("text", "spans").alias("cut"))
     back = {id_col: F.col("id"), text_col: F.col("cut.text")}
-    result = F.struct("cut.n_words", "cut.n_removed").alias("result")
-    return joined.select(*(back[c].alias(c) if c in back else F.col("others").getField(c).alias(c) for c in docs.columns), result)
+    row = F.struct(*((back[c] if c in back else F.col("others").getField(c)).alias(c) for c in docs.columns))
+    return joined.select(row.alias("row"), "cut.n_words", "cut.n_removed")
 
 
 def _cut(text: str | None, spans: list | None, window: int) -> tuple[str | None, int, int]:
