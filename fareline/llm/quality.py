@@ -162,5 +162,9 @@ def assess(
 
 
 def keep_good(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that :func:`assess` keeps, with their columns unchanged."""
-    return assess(docs, **options).where("kept").select("row.*")
+    """The rows of ``docs`` that :func:`assess` keeps, with their columns unchanged.
+
+    Rows leave through a generator: the optimizer would push a filter below the
+    projections and so measure every text again within each condition.
+    """
+    return assess(docs, **options).select(F.inline(F.when(F.col("kept"), F.array("row"))))
