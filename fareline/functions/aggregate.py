@@ -4,8 +4,9 @@ Double addition depends on order, so a sum over many partitions can differ
 between runs in the last bits and flip a rounding at a half-cent. These
 helpers add the values as decimals (exact for the few decimal places that
 amounts, durations and rounded speeds carry), so every run and every
-partitioning gives the same result. Not-a-number and infinite inputs keep
-their double meaning.
+partitioning gives the same result. Where a group holds a value too large for
+that, not a number or infinite, or where the exact sum itself overflows, the
+plain double result is given instead: no value is ever left out.
 """
 
 from pyspark.sql import Column
@@ -19,20 +20,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _not_finite(c: Column) -> Column:
-    return F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
+def _exact_or_plain(x: Column, exact: Column, plain: Column) -> Column:
+    """``exact`` unless a value of the group does not fit the decimal type or the result overflowed."""
+    misfits = F.count_if(x.isNotNull() & x.try_cast(DECIMAL).isNull())
+    return F.when(misfits > 0, plain).otherwise(F.coalesce(exact.cast("double"), plain))
 
 
 def exact_sum(c) -> Column:
     """Sum of a double column, added exactly; null when every value is null."""
     x = _col(c)
-    return F.when(F.count_if(_not_finite(x)) > 0, F.sum(x)).otherwise(F.sum(x.try_cast(DECIMAL)).cast("double"))
+    return _exact_or_plain(x, F.try_sum(x.try_cast(DECIMAL)), F.sum(x))
 
 
 def exact_avg(c) -> Column:
     """Mean of the non-null values of a double column, added exactly."""
     x = _col(c)
-    return F.when(F.count_if(_not_finite(x)) > 0, F.avg(x)).otherwise(F.avg(x.try_cast(DECIMAL)).cast("double"))
+    return _exact_or_plain(x, F.try_avg(x.try_cast(DECIMAL)), F.avg(x))
 
 
 def exact_ratio_of_sums(num, den) -> Column:

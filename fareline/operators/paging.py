@@ -27,10 +27,11 @@ def parse_page(body) -> Column:
     """The records of a page body, or null when it is not a JSON array of objects.
 
     Keys other than the 19 trip fields are dropped; absent keys give nulls.
+    White space may surround the array, any other text may not.
     """
     b = F.col(body) if isinstance(body, str) else body
     parsed = F.from_json(b, RECORDS_TYPE)
-    is_array = F.ltrim(b).startswith("[")
+    is_array = b.rlike(r"\A[ \t\r\n]*\[") & b.rlike(r"\][ \t\r\n]*\z")
     all_objects = ~F.exists(parsed, lambda r: r.isNull())
     return F.when(is_array & parsed.isNotNull() & all_objects, parsed)
 

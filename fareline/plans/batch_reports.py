@@ -48,7 +48,7 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
     * conflicting_keys: deduplication keys of the batch with more than one distinct typed row in all batches.
     """
     conformed = conform_columns(raw, RAW_FIELDS, keep=["batch_id", "landed_at"])
-    per_record = conformed.groupBy("batch_id", "landed_at", *RAW_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    per_record = conformed.groupBy("batch_id", *RAW_FIELDS).agg(F.count(F.lit(1)).alias("_n"), F.min("landed_at").alias("landed_at"))
     first_landed = F.min("landed_at").over(Window.partitionBy(*RAW_FIELDS))
     repeats = (
         per_record.withColumn("_first", first_landed)

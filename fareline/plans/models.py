@@ -19,7 +19,9 @@ from fareline.plans.gold import card_fares
 from fareline.schemas import DEDUPE_KEY
 
 HOLDOUT_PERCENT = 20
-MAX_DISTANCE_MILES = 100.0
+# Duration and tip follow distance linearly up to here and by its logarithm beyond, so a stray reading has no leverage.
+LINEAR_MILES = 100.0
+DISTANCE_FEATURES = ["near_distance", "log_distance", "no_distance"]
 # Regularisation strengths tried; the one with the lowest error on a validation share of the training trips is kept.
 REG_PARAMS = [0.001, 0.01, 0.1, 1.0, 10.0]
 
@@ -33,6 +35,18 @@ def _finite(c):
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
+def _with_distance_features(trips: DataFrame) -> DataFrame:
+    """Add the distance features; a trip without a usable distance is marked and counts as 0 miles."""
+    miles = F.when(_finite(F.col("distance")), F.greatest("distance", F.lit(0.0))).otherwise(0.0)
+    return trips.withColumns(
+        {
+            "near_distance": F.least(miles, F.lit(LINEAR_MILES)),
+            "log_distance": F.log1p(miles),
+            "no_distance": (~_finite(F.col("distance"))).cast("double"),
+        }
+    )
+
+
 def _pipeline(categorical, numeric, label: str, prediction: str) -> TrainValidationSplit:
     """One-hot categories, assemble, ridge regression; the strength is chosen on a validation share."""
     indexed = [f"_{c}_idx" for c in categorical]
@@ -41,7 +55,7 @@ def _pipeline(categorical, numeric, label: str, prediction: str) -> TrainValidat
     stages = [
         StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded + numeric, outputCol="_features", handleInvalid="skip"),
+        VectorAssembler(inputCols=encoded + numeric, outputCol="_features", handleInvalid="error"),
         regression,
     ]
     grid = ParamGridBuilder().addGrid(regression.regParam, REG_PARAMS).build()
@@ -52,24 +66,25 @@ def _pipeline(categorical, numeric, label: str, prediction: str) -> TrainValidat
 
 
 def tip_model_frame(clean: DataFrame) -> DataFrame:
-    """Card trips with finite tip percentage and distance, with model inputs prepared."""
-    cards = card_fares(clean).filter(_finite(F.col("tip_pct")) & _finite(F.col("trip_distance")))
-    return cards.select(
+    """Card trips with a known tip percentage, with model inputs prepared."""
+    cards = card_fares(clean).filter(_finite(F.col("tip_pct")))
+    rows = cards.select(
         *DEDUPE_KEY,
         F.col("pulocationid").cast("string").alias("pu_zone_id"),
         F.col("pickup_hour").cast("string").alias("hour"),
         "day_of_week",
-        F.least(F.greatest(F.col("trip_distance"), F.lit(0.0)), F.lit(MAX_DISTANCE_MILES)).alias("distance"),
-        F.col("is_airport_trip").cast("double").alias("airport"),
+        F.col("trip_distance").alias("distance"),
+        F.coalesce(F.col("is_airport_trip").cast("double"), F.lit(0.0)).alias("airport"),
         (F.col("tip_pct") * 100).alias("tip_pct"),
         holdout_flag().alias("held_out"),
     )
+    return _with_distance_features(rows)
 
 
 def tip_pct_model(clean: DataFrame) -> DataFrame:
     """Fit on the training trips; score the held-out trips: actual and predicted tip percentage."""
     data = tip_model_frame(clean)
-    pipeline = _pipeline(["pu_zone_id", "hour", "day_of_week"], ["distance", "airport"], "tip_pct", "predicted_tip_pct")
+    pipeline = _pipeline(["pu_zone_id", "hour", "day_of_week"], [*DISTANCE_FEATURES, "airport"], "tip_pct", "predicted_tip_pct")
     model = pipeline.fit(data.filter(~F.col("held_out"))).bestModel
     scored = model.transform(data.filter(F.col("held_out")))
     return scored.select(
@@ -86,18 +101,16 @@ def tip_pct_model(clean: DataFrame) -> DataFrame:
 
 
 def duration_model_frame(clean: DataFrame) -> DataFrame:
-    rows = clean.filter(_finite(F.col("duration_min")) & _finite(F.col("trip_distance")) & (F.col("duration_min") > 0))
-    distance = F.least(F.greatest(F.col("trip_distance"), F.lit(0.0)), F.lit(MAX_DISTANCE_MILES))
-    return rows.select(
+    rows = clean.select(
         *DEDUPE_KEY,
         F.col("pulocationid").cast("string").alias("pu_zone_id"),
         F.col("dolocationid").cast("string").alias("do_zone_id"),
         F.col("pickup_hour").cast("string").alias("hour"),
-        distance.alias("distance"),
-        F.log1p(distance).alias("log_distance"),
+        F.col("trip_distance").alias("distance"),
         "duration_min",
         holdout_flag().alias("held_out"),
     )
+    return _with_distance_features(rows)
 
 
 def trip_duration_model(clean: DataFrame, far_sigmas: float = 3.0) -> DataFrame:
@@ -106,13 +119,14 @@ def trip_duration_model(clean: DataFrame, far_sigmas: float = 3.0) -> DataFrame:
     The model is fitted on the training trips; the spread of its errors there
     (root mean square) sets the threshold: a trip is far when its duration
     differs from the expectation by more than ``far_sigmas`` times that spread.
-    Every trip is scored, with a held_out column saying which were unseen.
+    Every trip is scored, with a held_out column saying which were unseen;
+    trips of zero minutes teach the model nothing but are scored and flagged.
     """
     data = duration_model_frame(clean)
     pipeline = _pipeline(
-        ["pu_zone_id", "do_zone_id", "hour"], ["distance", "log_distance"], "duration_min", "expected_duration_min"
+        ["pu_zone_id", "do_zone_id", "hour"], DISTANCE_FEATURES, "duration_min", "expected_duration_min"
     )
-    train = data.filter(~F.col("held_out"))
+    train = data.filter(~F.col("held_out") & (F.col("duration_min") > 0))
     model = pipeline.fit(train).bestModel
     spread = model.stages[-1].summary.rootMeanSquaredError
     scored = model.transform(data)

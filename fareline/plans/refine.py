@@ -131,11 +131,15 @@ def refine(
         "clean_trips": f"{root}/silver/clean_trips",
         "quarantine_trips": f"{root}/silver/quarantine_trips",
     }
-    write_partitioned(staged_clean(staged), locations["clean_trips"], rebalance=False)
-    write_partitioned(staged_quarantine(staged), locations["quarantine_trips"], rebalance=False)
+    silver = {"clean_trips": staged_clean(staged), "quarantine_trips": staged_quarantine(staged)}
+    dates = catalog.dates_with_rows(staged)
+    for name, df in silver.items():
+        write_partitioned(df, locations[name], rebalance=False)
+        table = catalog.register_external(spark, database or "fareline_scratch", name, locations[name], "pickup_date", df.schema)
+        # A date of this run replaces the date in both tables, also where one of them has no trip left for it.
+        stale = catalog.dates_with_rows(spark.table(table)) & dates - catalog.dates_with_rows(df)
+        catalog.empty_partitions(spark, table, sorted(stale))
     if database:
-        for name in SILVER_TABLES:
-            catalog.register_external(spark, database, name, locations[name], "pickup_date")
         for name, df in golds.items():
             locations[name] = catalog.publish_snapshot(spark, df, f"{root}/gold/{name}", database, name)
     else:
@@ -143,7 +147,8 @@ def refine(
         for name, df in golds.items():
             locations[name] = f"{root}/gold/{name}/{version}"
             df.repartition(1).write.mode("errorifexists").parquet(locations[name])
-    counts = {name: spark.read.parquet(loc).count() for name, loc in locations.items()}
+    schemas = {name: df.schema for name, df in (silver | golds).items()}
+    counts = {name: spark.read.schema(schemas[name]).parquet(loc).count() for name, loc in locations.items()}
     return RefineReport(counts, not failed, failed, True, locations, database)
 
 

@@ -374,7 +374,7 @@ def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records conformed to exactly the 19 expected fields (missing ones added as null text)."""
     from fareline.operators.conform import conform_columns as conform
 
-    return conform(raw_trips(spark, tables_dir), RAW_FIELDS, keep=["batch_id", "landed_at"])
+    return conform(raw_trips(spark, tables_dir), RAW_FIELDS)
 
 
 def cast_integers(spark: SparkSession, tables_dir: str) -> DataFrame:
