@@ -2,8 +2,10 @@
 
 import math
 import re
+from array import array
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from fareline.llm.text import let
 SPACE = "▁"
 #: What the lattice is built for: a word with the spaces before it, spaces at the end, or line ends. No piece spans two of them.
 UNIT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
-BUCKET_CHARS = 8_000_000
+BUCKET_CHARS = 4_000_000
 #: The log probability of a character that has no piece and is written as bytes.
 BYTE_SCORE = -30.0
 
@@ -121,10 +123,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
 
     def put_together(texts: pa.Table, answers: pa.Table) -> pa.Table:
         paths = {}
-        for word, path in zip(answers["word"].to_pylist(), answers["path"].to_pylist(), strict=True):
-            paths[word] = path if -1 not in path else _with_bytes(word, path, vocabulary_lengths.value, byte_ids)
-        encoded = [[i for unit in units(text) for i in paths[unit]] if text else [] for text in texts["text"].to_pylist()]
-        return pa.table({"id": texts["id"], "pieces": pa.array(encoded, pa.list_(pa.int32()))})
+        for word, path in ((w.as_py(), p.as_py()) for w, p in zip(answers["word"], answers["path"], strict=True)):
+            paths[word] = array("i", path if -1 not in path else _with_bytes(word, path, vocabulary_lengths.value, byte_ids))
+        flat, ends = array("i"), array("i", [0])
+        for text in texts["text"]:
+            for unit in units(text.as_py()) if len(text.as_py()) else ():
+                flat.extend(paths[unit])
+            ends.append(len(flat))
+        encoded = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32), pa.int32()))
+        return pa.table({"id": texts["id"], "pieces": encoded})
 
     vocabulary_lengths = docs.sparkSession.sparkContext.broadcast({i: len(p) for p, (i, _) in vocabulary.pieces.items()})
     asked = rows.groupBy("bucket").applyInArrow(ask, "bucket int, word string")
