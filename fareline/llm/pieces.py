@@ -3,6 +3,8 @@
 import math
 import re
 from array import array
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +18,9 @@ from fareline.llm.text import let
 SPACE = "▁"
 #: What the lattice is built for: a word with the spaces before it, spaces at the end, or line ends. No piece spans two of them.
 UNIT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
-BUCKET_CHARS = 4_000_000
+BUCKET_CHARS = 16_000_000
+#: Words whose pieces are put in place at a time.
+GATHERED_AT_ONCE = 1 << 18
 #: The log probability of a character that has no piece and is written as bytes.
 BYTE_SCORE = -30.0
 
@@ -56,30 +60,30 @@ class Vocabulary:
 
 
 def units(text: str) -> list[str]:
-    """The units of a text after SentencePiece's marking of spaces, a space put in front."""
-    return UNIT.findall(SPACE + text.replace(" ", SPACE))
+    """The units of a text after SentencePiece's marking of spaces, a space put in front; an empty text has none."""
+    return UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
-def best_paths(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``word, path`` for distinct ``word``: the most probable pieces in order; -1 stands for a character without a piece.
+def best_cuts(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``word, sizes`` for distinct ``word``: the lengths of its most probable pieces in order.
 
     Every substring no longer than the longest piece is looked up in the
-    table of pieces. What is found are the edges of the word's lattice. They are
-    grouped by the position they end at, and a fold over the positions keeps the
-    best way to reach each; ties go to the longer last piece. The piece table
-    has a fixed size, the model's, so it is broadcast.
+    table of pieces. What is found are the edges of the word's lattice; a single
+    character is one even if it has no piece. They are grouped by word, and
+    a fold over the positions they end at keeps the best way to reach each; ties
+    go to the longer last piece. The piece table has a fixed size, the model's,
+    so it is broadcast.
     """
     longest = max(map(len, vocabulary.pieces), default=1)
-    length = F.length("word")
-    ends = F.explode(F.sequence(F.lit(1), length)).alias("end")
+    ends = F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end")
     sizes = F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))).alias("size")
     substrings = words.select("word", ends).select("word", "end", sizes).withColumn("piece", F.substring("word", F.col("end") - F.col("size") + 1, F.col("size")))
     table = F.broadcast(vocabulary.table(words.sparkSession))
     edges = substrings.join(table, "piece", "left").where("piece_id is not null or size = 1")
-    edge = F.struct("end", F.coalesce("score", F.lit(BYTE_SCORE)).alias("score"), "size", F.coalesce("piece_id", F.lit(-1)).alias("piece_id"))
+    edge = F.struct("end", "size", F.coalesce("score", F.lit(BYTE_SCORE)).alias("score"))
     lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
-    state = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("size"), F.lit(0).alias("piece_id")))
+    state = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("size")))
 
     def reach(best: Column, e: Column) -> Column:
         """Positions reached so far, the last one still open for better edges."""
@@ -90,64 +94,80 @@ def best_paths(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             return extended.when(step["score"] >= last["score"], F.concat(F.slice(best, F.lit(1), F.size(best) - 1), F.array(step))).otherwise(best)
 
         score = F.get(best, e["end"] - e["size"])["score"] + e["score"]
-        return let(F.struct(score.alias("score"), e["size"].alias("size"), e["piece_id"].alias("piece_id")), add)
+        return let(F.struct(score.alias("score"), e["size"].alias("size")), add)
 
-    solved = lattice.select("word", F.aggregate("edges", state, reach).alias("best"))
-    start = F.struct((F.size("best") - 1).alias("at"), F.array().cast("array<int>").alias("path"))
+    solved = lattice.select("word", F.aggregate("edges", state, reach, lambda best: F.transform(best, lambda step: step["size"])).alias("best"))
+    start = F.struct((F.size("best") - 1).alias("at"), F.array().cast("array<int>").alias("sizes"))
 
     def back(a: Column, _: Column) -> Column:
-        step = F.get(F.col("best"), a["at"])
-        further = F.struct((a["at"] - step["size"]).alias("at"), F.concat(F.array(step["piece_id"]), a["path"]).alias("path"))
+        size = F.get(F.col("best"), a["at"])
+        further = F.struct((a["at"] - size).alias("at"), F.concat(F.array(size), a["sizes"]).alias("sizes"))
         return F.when(a["at"] > 0, further).otherwise(a)
 
-    return solved.select("word", F.aggregate("best", start, back, lambda a: a["path"]).alias("path"))
+    return solved.select("word", F.aggregate("best", start, back, lambda a: a["sizes"]).alias("sizes"))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``pieces``, the piece ids of every text; :meth:`Vocabulary.decode` restores the text exactly.
 
-    Each distinct word of the corpus is solved once (:func:`best_paths`). The
-    documents are dealt into buckets, every bucket asks for its distinct words
-    and puts its texts together from the answers, so a frequent word moves once
-    per bucket. Characters without a piece become byte pieces. Null texts
-    count as empty and have no pieces; repeated rows are encoded alike; other
-    columns are not read.
+    Each distinct word of the corpus is solved once (:func:`best_cuts`). The
+    documents are dealt into buckets. Every bucket asks for its distinct words
+    by their place in sorted order and gets back place and cuts only, so a
+    frequent word moves once per bucket and no word moves twice. Characters
+    without a piece become byte pieces. Null texts count as empty and have no
+    pieces; repeated rows are encoded alike; other columns are not read.
     """
     rows = bucketed(docs, id_col, text_col, BUCKET_CHARS)
     kind = rows.schema["id"].dataType.simpleString()
-    byte_ids = vocabulary.byte_ids
+    known = docs.sparkSession.sparkContext.broadcast((vocabulary.byte_ids, {piece: i for piece, (i, _) in vocabulary.pieces.items()}))
 
     def ask(table: pa.Table) -> pa.Table:
-        words = {unit for text in table["text"].to_pylist() if text for unit in units(text)}
-        return pa.table({"bucket": pa.array([table["bucket"][0].as_py()] * len(words), pa.int32()), "word": pa.array(words, pa.string())})
+        words = sorted({unit for text in table["text"] for unit in units(text.as_py())})
+        buckets = np.full(len(words), table["bucket"][0].as_py(), np.int32)
+        return pa.table({"bucket": buckets, "place": np.arange(len(words), dtype=np.int32), "word": pa.array(words, pa.string())})
 
     def put_together(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        paths = {}
-        for word, path in ((w.as_py(), p.as_py()) for w, p in zip(answers["word"], answers["path"], strict=True)):
-            paths[word] = array("i", path if -1 not in path else _with_bytes(word, path, vocabulary_lengths.value, byte_ids))
-        flat, ends = array("i"), array("i", [0])
+        places: defaultdict[str, int] = defaultdict()
+        places.default_factory = places.__len__
+        found, ends = array("i"), [0]
         for text in texts["text"]:
-            for unit in units(text.as_py()) if len(text.as_py()) else ():
-                flat.extend(paths[unit])
-            ends.append(len(flat))
-        encoded = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32), pa.int32()))
-        return pa.table({"id": texts["id"], "pieces": encoded})
-
-    vocabulary_lengths = docs.sparkSession.sparkContext.broadcast({i: len(p) for p, (i, _) in vocabulary.pieces.items()})
-    asked = rows.groupBy("bucket").applyInArrow(ask, "bucket int, word string")
-    answers = asked.join(best_paths(asked.select("word").distinct(), vocabulary), "word").select("bucket", "word", "path")
+            found.extend(map(places.__getitem__, units(text.as_py())))
+            ends.append(len(found))
+        cuts = answers.sort_by("place")["sizes"]
+        ids, bounds = array("i"), np.zeros((2, len(places)), np.int64)
+        for word, sizes in zip(sorted(places), cuts, strict=True):
+            first = len(ids)
+            ids.extend(_piece_ids(word, sizes.as_py(), *known.value))
+            bounds[:, places[word]] = first, len(ids)
+        flat, stops = _gather(np.frombuffer(ids, np.int32), bounds, np.frombuffer(found, np.int32))
+        return pa.table({"id": texts["id"], "pieces": pa.ListArray.from_arrays(pa.array(stops[ends], pa.int32()), pa.array(flat))})
+
+    asked = rows.groupBy("bucket").applyInArrow(ask, "bucket int, place int, word string")
+    cuts = best_cuts(asked.select("word").distinct(), vocabulary).withColumn("sizes", F.col("sizes").cast("array<smallint>"))
+    answers = asked.join(cuts, "word").select("bucket", "place", "sizes")
     pieces = rows.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(put_together, f"id {kind}, pieces array<int>")
     return pieces.select(F.col("id").alias(id_col), "pieces")
 
 
-def _with_bytes(word: str, path: list[int], lengths: dict[int, int], byte_ids: tuple[int, ...]) -> list[int]:
-    """Replace each -1 of a path by the byte pieces of the character it stands for."""
-    found, at = [], 0
-    for piece in path:
-        if piece < 0:
-            found += [byte_ids[b] for b in word[at].encode()]
-            at += 1
+def _piece_ids(word: str, sizes: list[int], byte_ids: tuple[int, ...], piece_ids: dict[str, int]) -> Iterator[int]:
+    """The ids of a word cut into ``sizes``; a character without a piece gives the ids of its bytes."""
+    at = 0
+    for size in sizes:
+        piece = word[at : at + size]
+        at += size
+        if piece in piece_ids:
+            yield piece_ids[piece]
         else:
-            found.append(piece)
-            at += lengths[piece]
-    return found
+            yield from (byte_ids[b] for b in piece.encode())
+
+
+def _gather(values: np.ndarray, bounds: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slices of ``values`` between ``bounds`` joined in ``order``, and where each begins (and the last ends) in the result."""
+    first, last = bounds[:, order]
+    stops = np.concatenate([[0], np.cumsum(last - first)])
+    result = np.empty(stops[-1], np.int32)
+    for start in range(0, len(order), GATHERED_AT_ONCE):
+        part = slice(start, start + GATHERED_AT_ONCE)
+        low, high = stops[start], stops[min(start + GATHERED_AT_ONCE, len(order))]
+        result[low:high] = values[np.repeat(first[part] - stops[:-1][part], (last - first)[part]) + np.arange(low, high)]
+    return result, stops
