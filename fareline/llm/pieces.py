@@ -18,7 +18,7 @@ from fareline.llm.text import let
 SPACE = "▁"
 #: What the lattice is built for: a word with the spaces before it, spaces at the end, or line ends. No piece spans two of them.
 UNIT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
-BUCKET_CHARS = 16_000_000
+BUCKET_CHARS = 6_000_000
 #: Words whose pieces are put in place at a time.
 GATHERED_AT_ONCE = 1 << 18
 #: The log probability of a character that has no piece and is written as bytes.
