@@ -15,6 +15,10 @@ LINEAGE_FIELDS = [
 ]
 
 
+class ExtractionFailed(RuntimeError):
+    """Some windows of a live fetch delivered nothing."""
+
+
 def backfill_records(pages: DataFrame, first_month=None, last_month=None) -> DataFrame:
     """For each month window in [first_month, last_month], the records of its latest successful extraction.
 
@@ -73,7 +77,8 @@ def fetch_and_land(spark: SparkSession, url: str, windows, run_id: str, root: st
 
     The request log is written next to the batches (it is the only copy of
     what the API answered), the stop and cap rules are applied to it, and the
-    records of every successful window are landed; failed windows land nothing.
+    records of every successful window are landed. Then any window that failed
+    raises :class:`ExtractionFailed`, so that a month cannot go missing unnoticed.
     Returns the landed records of this run.
     """
     from fareline.sources.paged_api import fetch_request_log
@@ -81,10 +86,14 @@ def fetch_and_land(spark: SparkSession, url: str, windows, run_id: str, root: st
     log_path = f"{root.rstrip('/')}/_requests/{run_id}"
     fetch_request_log(spark, url, windows, run_id, **options).write.mode("overwrite").parquet(log_path)
     log = spark.read.parquet(log_path)
-    status = paging.extraction_status(log).select("extract_id", F.col("last_requested_at").alias("landed_at"))
-    records = paging.extraction_records(log).join(status, "extract_id")
+    status = paging.extraction_status(log)
+    landed_at = status.select("extract_id", F.col("last_requested_at").alias("landed_at"))
+    records = paging.extraction_records(log).join(landed_at, "extract_id")
     batches = f"{root.rstrip('/')}/batches"
     land_backfill(records.select("window_start", "extract_id", "record_no", *RAW_FIELDS, "landed_at"), batches)
+    failed = sorted(r["extract_id"] for r in status.where("not succeeded").select("extract_id").collect())
+    if failed:
+        raise ExtractionFailed(f"{len(failed)} of {len(windows)} windows failed: {', '.join(failed)}")
     runs = records.select("extract_id").distinct()
     return read_backfill(spark, batches).join(runs, "extract_id", "left_semi").select(
         "window_start", "extract_id", "record_no", *RAW_FIELDS

@@ -68,7 +68,7 @@ def plan_pages(windows, run_id: str):
             planned.append(
                 {
                     "w_no": w_no,
-                    "extract_id": f"{run_id}-{start:%Y%m}",
+                    "extract_id": f"{run_id}-{start:%Y%m%d%H%M%S}",
                     "window_start": w["window_start"],
                     "window_end": w["window_end"],
                     "max_rows": None if cap is None else int(cap),

@@ -13,6 +13,7 @@ nothing and show as failed in the status table.
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +45,13 @@ def _paths(out_root: str) -> dict:
     return {"log": f"{root}/requests", "status": f"{root}/status", "records": f"{root}/records"}
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """A table split by extraction; ids stay text even where they look like numbers."""
+    found = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType() if f.name == "extract_id" else f.dataType) for f in found]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def start_page_ingest(
     spark: SparkSession,
     source_root: str,
@@ -61,7 +69,7 @@ def start_page_ingest(
         touched = [r["extract_id"] for r in batch.select("extract_id").distinct().collect()]
         if not touched:
             return
-        log = spark.read.parquet(paths["log"]).filter(F.col("extract_id").isin(touched)).drop("epoch")
+        log = _read(spark, paths["log"]).filter(F.col("extract_id").isin(touched)).drop("epoch")
         status = paging.extraction_status(log)
         (
             status.write.mode("overwrite")
@@ -89,18 +97,21 @@ def start_page_ingest(
 
 
 def landed_records(spark: SparkSession, out_root: str) -> DataFrame:
-    """Records of the completed extractions, in the replay's column order."""
-    path = _paths(out_root)["records"]
+    """Records of the extractions that are complete now, in the replay's column order.
+
+    An extraction that a later answer made fail is left out, though its earlier records are still stored.
+    """
     try:
-        df = spark.read.parquet(path)
-    except Exception:
+        df = _read(spark, _paths(out_root)["records"])
+    except AnalysisException:
         return spark.createDataFrame([], paging_record_schema())
-    return df.select("extract_id", "window_start", "record_no", *RAW_FIELDS)
+    complete = extraction_report(spark, out_root).where("succeeded").select("extract_id")
+    return df.join(complete, "extract_id", "left_semi").select("extract_id", "window_start", "record_no", *RAW_FIELDS)
 
 
 def extraction_report(spark: SparkSession, out_root: str) -> DataFrame:
     """Current status of every extraction seen so far; failed ones have succeeded = false."""
-    return spark.read.parquet(_paths(out_root)["status"])
+    return _read(spark, _paths(out_root)["status"])
 
 
 def paging_record_schema() -> T.StructType:
