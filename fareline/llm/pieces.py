@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.buckets import bucketed
 from fareline.llm.text import let
+from fareline.session import stage
 
 SPACE = "▁"
 #: What the lattice is built for: a word with the spaces before it, spaces at the end, or line ends. No piece spans two of them.
 UNIT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
-BUCKET_CHARS = 6_000_000
+#: Bytes of ids and texts from which a block of documents is closed.
+BLOCK_BYTES = 8 << 20
 #: Words whose pieces are put in place at a time.
 GATHERED_AT_ONCE = 1 << 18
 #: The log probability of a character that has no piece and is written as bytes.
@@ -110,27 +111,25 @@ def best_cuts(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``pieces``, the piece ids of every text; :meth:`Vocabulary.decode` restores the text exactly.
 
-    Each distinct word of the corpus is solved once (:func:`best_cuts`). The
-    documents are dealt into buckets. Every bucket asks for its distinct words
-    by their place in sorted order and gets back place and cuts only, so a
-    frequent word moves once per bucket and no word moves twice. Characters
-    without a piece become byte pieces. Null texts count as empty and have no
-    pieces; repeated rows are encoded alike; other columns are not read.
+    Each distinct word of the corpus is solved once (:func:`best_cuts`). Every
+    task packs its documents into compressed blocks and lists each block's
+    distinct words in sorted order. A block asks for the cuts of its words by
+    their places in that list, so a frequent word moves once per block, and no
+    text moves uncompressed. The blocks are written once: a task that runs again
+    finds the same ones. Characters without a piece become byte pieces.
+    Null texts count as empty and have no pieces; repeated rows are encoded
+    alike; other columns are not read.
     """
-    rows = bucketed(docs, id_col, text_col, BUCKET_CHARS)
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     known = docs.sparkSession.sparkContext.broadcast((vocabulary.byte_ids, {piece: i for piece, (i, _) in vocabulary.pieces.items()}))
 
-    def ask(table: pa.Table) -> pa.Table:
-        words = sorted({unit for text in table["text"] for unit in units(text.as_py())})
-        buckets = np.full(len(words), table["bucket"][0].as_py(), np.int32)
-        return pa.table({"bucket": buckets, "place": np.arange(len(words), dtype=np.int32), "word": pa.array(words, pa.string())})
-
-    def put_together(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    def put_together(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _unpack(packed["packed"][0])
         places: defaultdict[str, int] = defaultdict()
         places.default_factory = places.__len__
         found, ends = array("i"), [0]
-        for text in texts["text"]:
+        for text in block["text"]:
             found.extend(map(places.__getitem__, units(text.as_py())))
             ends.append(len(found))
         cuts = answers.sort_by("place")["sizes"]
@@ -140,15 +139,45 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
             ids.extend(_piece_ids(word, sizes.as_py(), *known.value))
             bounds[:, places[word]] = first, len(ids)
         flat, stops = _gather(np.frombuffer(ids, np.int32), bounds, np.frombuffer(found, np.int32))
-        return pa.table({"id": texts["id"], "pieces": pa.ListArray.from_arrays(pa.array(stops[ends], pa.int32()), pa.array(flat))})
+        return pa.table({"id": block["id"], "pieces": pa.ListArray.from_arrays(pa.array(stops[ends], pa.int32()), pa.array(flat))})
 
-    asked = rows.groupBy("bucket").applyInArrow(ask, "bucket int, place int, word string")
+    blocks = stage(rows.mapInArrow(_pack, "packed binary, words array<string>").withColumn("block", F.monotonically_increasing_id()), "blocks")
+    asked = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("place", "word"))
     cuts = best_cuts(asked.select("word").distinct(), vocabulary).withColumn("sizes", F.col("sizes").cast("array<smallint>"))
-    answers = asked.join(cuts, "word").select("bucket", "place", "sizes")
-    pieces = rows.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(put_together, f"id {kind}, pieces array<int>")
+    answers = asked.join(cuts, "word").select("asker", "place", "sizes")
+    packed = blocks.select("block", "packed").groupBy("block")
+    pieces = packed.cogroup(answers.groupBy("asker")).applyInArrow(put_together, f"id {kind}, pieces array<int>")
     return pieces.select(F.col("id").alias(id_col), "pieces")
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents (``id, text``) as compressed Arrow streams, each with its distinct words in sorted order."""
+
+    def block() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for batch in held:
+                stream.write_batch(batch)
+        words = sorted({unit for batch in held for text in batch["text"] for unit in units(text.as_py())})
+        return pa.RecordBatch.from_arrays(
+            [pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([words], pa.list_(pa.string()))], ["packed", "words"]
+        )
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= BLOCK_BYTES:
+            yield block()
+            held.clear()
+    if held:
+        yield block()
+
+
+def _unpack(packed: pa.Scalar) -> pa.Table:
+    with pa.ipc.open_stream(packed.as_buffer()) as stream:
+        return stream.read_all()
+
+
 def _piece_ids(word: str, sizes: list[int], byte_ids: tuple[int, ...], piece_ids: dict[str, int]) -> Iterator[int]:
     """The ids of a word cut into ``sizes``; a character without a piece gives the ids of its bytes."""
     at = 0
