@@ -20,6 +20,8 @@ SPACE = "▁"
 UNIT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
 #: Bytes of ids and texts from which a block of documents is closed.
 BLOCK_BYTES = 8 << 20
+#: Distinct words that a task cuts into pieces; each has a dozen edges or more.
+WORDS_AT_ONCE = 50_000
 #: Words whose pieces are put in place at a time.
 GATHERED_AT_ONCE = 1 << 18
 #: The log probability of a character that has no piece and is written as bytes.
@@ -51,8 +53,9 @@ class Vocabulary:
         return cls({model.id_to_piece(i): (i, scores[i]) for i in plain}, tuple(i for i in ids if model.is_byte(i)))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        rows = [(piece, i, score) for piece, (i, score) in self.pieces.items()]
-        return spark.createDataFrame(rows, "piece string, piece_id int, score double")
+        ids, scores = zip(*self.pieces.values(), strict=True) if self.pieces else ((), ())
+        columns = {"piece": pa.array(self.pieces, pa.string()), "piece_id": pa.array(ids, pa.int32()), "score": pa.array(scores, pa.float64())}
+        return spark.createDataFrame(pa.table(columns))
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` were made from."""
@@ -143,7 +146,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
 
     blocks = stage(rows.mapInArrow(_pack, "packed binary, words array<string>").withColumn("block", F.monotonically_increasing_id()), "blocks")
     asked = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("place", "word"))
-    cuts = best_cuts(asked.select("word").distinct(), vocabulary).withColumn("sizes", F.col("sizes").cast("array<smallint>"))
+    parts = asked.agg(F.approx_count_distinct("word")).first()[0] // WORDS_AT_ONCE + 1
+    cuts = best_cuts(asked.select("word").repartition(parts, "word").distinct(), vocabulary).withColumn("sizes", F.col("sizes").cast("array<smallint>"))
     answers = asked.join(cuts, "word").select("asker", "place", "sizes")
     packed = blocks.select("block", "packed").groupBy("block")
     pieces = packed.cogroup(answers.groupBy("asker")).applyInArrow(put_together, f"id {kind}, pieces array<int>")
