@@ -3,7 +3,7 @@
 Plain aggregations get a map-side partial step from Spark, so a hot group
 (one pickup zone holding a tenth of all trips) is reduced before the shuffle.
 The exact quantile below never ranks a whole large group in one task: it
-narrows each group's candidate range with mergeable sketches first.
+counts equal values, then narrows each group to the cell that holds the rank.
 """
 
 from functools import reduce
@@ -70,88 +70,44 @@ def kth_smallest(
     value_col: str,
     k_of_n,
     out_col: str = "kth",
-    grid: int = 1000,
-    accuracy: int = 10000,
+    grid: int = 32,
     max_rank_rows: int = 200_000,
-    max_rounds: int = 6,
-    stage_input: bool = True,
 ) -> DataFrame:
     """Per group, the k-th smallest non-null value, where k = ``k_of_n(n)`` for a group of n values (capped at n).
 
-    Works for groups of any size. Each round builds a mergeable quantile
-    sketch (``percentile_approx`` on a grid of fractions) over the remaining
-    candidates of the groups that are still large, keeps only the values
-    between two grid points around the target rank, and verifies the bracket
-    with exact counts. Once a group has at most ``max_rank_rows`` candidates
-    (or all candidates are equal) the exact value is picked by ranking that
-    small set, so no task ever ranks a whole large group.
-    Returns one row per group with a value: group_cols and ``out_col``.
-    The (group, value) projection is staged once (``stage_input``), since
-    every round reads it again.
+    Works for groups of any size and any ties. Equal values are counted first,
+    so a value is one row however often it occurs. A group with more than
+    ``max_rank_rows`` distinct values is cut into ``grid`` cells of about as
+    many values each; the counts per cell tell which one holds the k-th value,
+    and the next round looks at that cell only. What is left is ranked by
+    running totals. Returns one row per group with a value: group_cols and ``out_col``.
     """
     g = list(group_cols)
     if not g:
         raise ValueError("kth_smallest needs at least one group column")
-    vals = df.select(*g, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    if stage_input:
-        vals = stage(vals, "kth-input")
-    state = (
-        vals.groupBy(*g)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-        .select(
-            *g,
-            F.least(k_of_n(F.col("_n")), F.col("_n")).cast("long").alias("_k"),
-            F.lit(0).cast("long").alias("_below"),
-            F.col("_n").alias("_cnt"),
-            "_lo",
-            "_hi",
-        )
-    )
-    state = stage(state, "kth-state")
+    counted = df.select(*g, F.col(value_col).alias("_v")).where("_v is not null").groupBy(*g, "_v").agg(F.count("*").alias("_c"))
+    counted = stage(counted, "kth-values")
+    spans = [F.count("*").alias("_values"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")]
+    k = F.least(k_of_n(F.col("_n")), F.col("_n")).cast("long").alias("_k")
+    state = stage(counted.groupBy(*g).agg(F.sum("_c").alias("_n"), *spans).select(*g, k, "_values", "_lo", "_hi"), "kth-state")
     small = state.count() <= BROADCAST_GROUP_LIMIT
-    fractions = [i / grid for i in range(grid + 1)]
-    for _ in range(max_rounds):
-        pending = state.filter((F.col("_lo") != F.col("_hi")) & (F.col("_cnt") > max_rank_rows))
-        if pending.isEmpty():
-            break
-        bounds = pending.select(*g, "_k", "_below", "_cnt", "_lo", "_hi")
-        cand = join_on_groups(vals, bounds, g, broadcast_right=small).filter(
-            (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-        )
-        sketch = cand.groupBy(*g, "_k", "_below", "_cnt", "_lo", "_hi").agg(
-            F.percentile_approx("_v", fractions, accuracy).alias("_q")
-        )
-        f = (F.col("_k") - F.col("_below")) / F.col("_cnt")
-        i_lo = F.greatest(F.floor(f * grid) - 2, F.lit(0)).cast("int")
-        i_hi = F.least(F.ceil(f * grid) + 2, F.lit(grid)).cast("int")
-        proposal = sketch.select(
-            *g,
-            F.element_at("_q", i_lo + 1).alias("_nlo"),
-            F.element_at("_q", i_hi + 1).alias("_nhi"),
-        )
-        checked = join_on_groups(cand.select(*g, "_v"), proposal, g, broadcast_right=small)
-        recount = checked.groupBy(*g, "_nlo", "_nhi").agg(
-            F.count_if(F.col("_v") < F.col("_nlo")).alias("_skip"),
-            F.count_if((F.col("_v") >= F.col("_nlo")) & (F.col("_v") <= F.col("_nhi"))).alias("_ncnt"),
-        )
-        merged = join_on_groups(state, recount, g, "left", broadcast_right=small)
-        nbelow = F.col("_below") + F.col("_skip")
-        valid = F.col("_nlo").isNotNull() & (nbelow < F.col("_k")) & (F.col("_k") <= nbelow + F.col("_ncnt"))
-        state = stage(merged.select(
-            *g,
-            "_k",
-            F.when(valid, nbelow).otherwise(F.col("_below")).alias("_below"),
-            F.when(valid, F.col("_ncnt")).otherwise(F.col("_cnt")).alias("_cnt"),
-            F.when(valid, F.col("_nlo")).otherwise(F.col("_lo")).alias("_lo"),
-            F.when(valid, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
-        ), "kth-state")
-    settled = state.filter(F.col("_lo") == F.col("_hi")).select(*g, F.col("_lo").alias(out_col))
-    open_groups = state.filter(F.col("_lo") != F.col("_hi"))
-    cand = join_on_groups(vals, open_groups.select(*g, "_k", "_below", "_lo", "_hi"), g, broadcast_right=small).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*g).orderBy("_v")
-    ranked = cand.withColumn("_rn", F.row_number().over(w))
-    picked = ranked.filter(F.col("_below") + F.col("_rn") == F.col("_k")).select(*g, F.col("_v").alias(out_col))
-    return settled.unionByName(picked)
+
+    def candidates(groups: DataFrame) -> DataFrame:
+        return join_on_groups(counted, groups.select(*g, "_k", "_lo", "_hi"), g, broadcast_right=small).where("_v between _lo and _hi")
+
+    def holding_k(rows: DataFrame, order: str) -> DataFrame:
+        """The row of each group in which running totals of ``_c`` reach ``_k``; ``_k`` then counts from that row's start."""
+        before = F.sum("_c").over(Window.partitionBy(*g).orderBy(order)) - F.col("_c")
+        return rows.withColumn("_k", F.col("_k") - before).where("_k between 1 and _c")
+
+    while not (wide := state.where(F.col("_values") > max_rank_rows)).isEmpty():
+        rows = candidates(wide).select(*g, "_k", "_v", "_c")
+        bounds = rows.groupBy(*g).agg(F.percentile_approx("_v", [i / grid for i in range(1, grid)], 100 * grid).alias("_bounds"))
+        celled = join_on_groups(rows, bounds, g, broadcast_right=small).withColumn("_cell", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))))
+        cells = celled.groupBy(*g, "_k", "_cell").agg(F.sum("_c").alias("_c"), *spans)
+        narrowed = holding_k(cells, "_cell").select(*g, "_k", "_values", "_lo", "_hi")
+        state = stage(state.where(F.col("_values") <= max_rank_rows).unionByName(narrowed), "kth-state")
+    return holding_k(candidates(state), "_v").select(*g, F.col("_v").alias(out_col))
 
 
 def approx_quantiles(df: DataFrame, group_cols, value_col: str, probs, names, accuracy: int = 10000) -> DataFrame:

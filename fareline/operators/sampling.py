@@ -11,12 +11,12 @@ from fareline.session import stage
 def earliest_n_per_group(df: DataFrame, group_cols, order_col: str, tie_cols, n: int, rank_col: str) -> DataFrame:
     """The first ``n`` rows of each group by ``order_col``, ties broken by ``tie_cols`` (nulls first).
 
-    The n-th smallest ``order_col`` of each group is found first without
-    ranking whole groups (see ``kth_smallest``); only rows at or before that
-    cut-off, about n per group, are then ranked.
+    The n-th smallest ``order_col`` of each group is found first, from the
+    group columns and ``order_col`` alone and without ranking whole groups (see
+    ``kth_smallest``). Only rows at or before that cut-off, about n per group,
+    are then read in full and ranked.
     """
-    df = stage(df, "earliest-input")
-    cut = stage(kth_smallest(df, group_cols, order_col, lambda cnt: F.lit(n), "_cut", stage_input=False), "cutoffs")
+    cut = stage(kth_smallest(df, group_cols, order_col, lambda cnt: F.lit(n), "_cut"), "cutoffs")
     few = cut.count() <= BROADCAST_GROUP_LIMIT
     candidates = join_on_groups(df, cut, group_cols, broadcast_right=few).filter(F.col(order_col) <= F.col("_cut")).drop("_cut")
     w = Window.partitionBy(*group_cols).orderBy(

@@ -96,7 +96,6 @@ def tipping_behavior(clean: DataFrame, min_trips: int = trips.MIN_TRIPS_PER_GROU
         "tip_pct",
         0.5,
         "_median",
-        stage_input=False,
     )
     joined = join_on_groups(grouped, medians, keys, "left").select(
         *keys,

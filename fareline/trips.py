@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 
 from fareline.functions.rules import Check, Rule
 
-# Groups with fewer trips are left out of the gold tables as noise.
+# The smallest group that the gold tables report.
 MIN_TRIPS_PER_GROUP = 20
-# Speed above this is impossible for a taxi, in miles per hour.
-MAX_SPEED_MPH = 80
-# Trips longer than this many hours are rejected.
-MAX_TRIP_HOURS = 6
 
 # Distance bands in miles: edges and labels, plus the label for a missing distance.
 DISTANCE_EDGES = [1, 3, 10]
@@ -31,21 +27,22 @@ UNKNOWN_BOROUGH = "Unknown"
 
 c = F.col
 
-# Row rules, in the order their names appear in reject_reason.
-ROW_RULES = [
-    Rule("null_timestamp", lambda: c("pickup_ts").isNull() | c("dropoff_ts").isNull()),
-    Rule("dropoff_before_pickup", lambda: c("dropoff_ts") < c("pickup_ts")),
-    Rule("trip_too_long", lambda: c("duration_min") > MAX_TRIP_HOURS * 60),
-    Rule("negative_amount", lambda: (c("fare_amount") < 0) | (c("total_amount") < 0)),
-    Rule("zero_distance_with_fare", lambda: (c("trip_distance") == 0) & (c("fare_amount") > 0)),
-    Rule("impossible_speed", lambda: c("avg_mph") > MAX_SPEED_MPH),
-    Rule(
-        "bad_passenger_count",
-        lambda: c("passenger_count").isNull() | (c("passenger_count") < 1) | (c("passenger_count") > 6),
-    ),
-    Rule("missing_pickup_zone", lambda: c("pulocationid").isNull()),
-]
 
+def row_rules(max_minutes: float = 360, max_mph: float = 80, max_passengers: int = 6) -> list[Rule]:
+    """The row rules, in the order in which their names appear in reject_reason."""
+    return [
+        Rule("null_timestamp", lambda: c("pickup_ts").isNull() | c("dropoff_ts").isNull()),
+        Rule("dropoff_before_pickup", lambda: c("dropoff_ts") < c("pickup_ts")),
+        Rule("trip_too_long", lambda: c("duration_min") > max_minutes),
+        Rule("negative_amount", lambda: F.least("fare_amount", "total_amount") < 0),
+        Rule("zero_distance_with_fare", lambda: (c("trip_distance") == 0) & (c("fare_amount") > 0)),
+        Rule("impossible_speed", lambda: c("avg_mph") > max_mph),
+        Rule("bad_passenger_count", lambda: ~F.coalesce(c("passenger_count").between(1, max_passengers), F.lit(False))),
+        Rule("missing_pickup_zone", lambda: c("pulocationid").isNull()),
+    ]
+
+
+ROW_RULES = row_rules()
 RULE_NAMES = [r.name for r in ROW_RULES]
 
 # Table checks over the clean table, in report order. A null value fails a range check.

@@ -16,6 +16,8 @@ def groups_data():
         rows.append(("hot", round(rnd.gauss(15, 6), 2)))
     for i in range(1500):  # many ties
         rows.append(("ties", float(rnd.choice([0.0, 0.0, 0.0, 10.0, 20.0]))))
+    for i in range(3000):  # half of the group has one value
+        rows.append(("half", 0.0 if i % 2 else i / 7))
     for i in range(40):
         rows.append((None, float(rnd.randint(-5, 5))))
     rows.append(("single", 3.5))

@@ -1,5 +1,7 @@
 """Writers and readers: landing round trip, partition overwrite, snapshots, refinement and incremental refresh."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,12 +89,21 @@ def _full_run_dates(spark, tables_dir):
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def test_incremental_equals_full_run_after_restart_and_repeat(spark, odd_dir):
+def test_incremental_equals_full_run_after_restart_and_repeat(spark, odd_dir, monkeypatch):
     raw = spark.read.parquet(f"{odd_dir}/raw_trips.parquet")
     zones = spark.read.parquet(f"{odd_dir}/zone_lookup.parquet")
     out = new_work_dir(spark, "incremental-test")
     first = incremental.refresh(spark, raw, zones, out, "fareline_inc_test", max_batches=2)
     assert len(first) == 2
+
+    def stop_between_removing_and_writing(df, path, **_):
+        for d in catalog.dates_with_rows(df):
+            shutil.rmtree(f"{path.removeprefix('file:')}/pickup_date={d}", ignore_errors=True)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(incremental, "write_partitioned", stop_between_removing_and_writing)
+        incremental.refresh(spark, raw, zones, out, "fareline_inc_test", max_batches=1)
     rest = incremental.refresh(spark, raw, zones, out, "fareline_inc_test")
     assert not set(first) & set(rest)
     # folding a batch again adds nothing
