@@ -177,3 +177,17 @@ def speed_profile(clean: DataFrame, bin_mph: float = 5.0) -> DataFrame:
         .groupBy("pickup_hour", (F.floor(speed / bin_mph) * bin_mph).cast("double").alias("bin_start"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
+
+
+def zone_pair_duration_spread(clean: DataFrame, percents=(1, 10, 50, 90, 99)) -> DataFrame:
+    """Exact quantiles of trip minutes per pickup and dropoff zone pair, each a duration that occurs.
+
+    Equal durations are counted before they are ordered. Minutes have two
+    decimals and a limit, so a pair has a bounded number of them however many trips it has.
+    """
+    pair = ["pulocationid", "dolocationid"]
+    counts = clean.groupBy(*pair, "duration_min").agg(F.count("*").alias("n"))
+    whole = Window.partitionBy(*pair)
+    totals = counts.withColumns({"trips": F.sum("n").over(whole), "reached": F.sum("n").over(whole.orderBy("duration_min"))})
+    quantiles = [F.min(F.when(F.col("reached") * 100 >= F.col("trips") * p, F.col("duration_min"))).alias(f"q{p:02d}") for p in percents]
+    return totals.groupBy(*pair, "trips").agg(*quantiles)

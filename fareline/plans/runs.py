@@ -223,6 +223,10 @@ def speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.speed_profile(clean(spark, tables_dir))
 
 
+def zone_pair_duration_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.zone_pair_duration_spread(clean(spark, tables_dir))
+
+
 # Raw batches -------------------------------------------------------------
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareline.operators.metrics import approx_quantiles, kth_smallest, lower_quantile_exact
+from fareline.plans.reports import zone_pair_duration_spread
 
 
 def groups_data():
@@ -68,3 +69,10 @@ def test_approx_quantiles_within_rank_error(spark):
         lo, hi = vals[max(exact_rank - 1 - n // 100, 0)], vals[min(exact_rank - 1 + n // 100, n - 1)]
         assert lo <= out["hot"][name] <= hi
     assert out["hot"]["trips"] == n
+
+
+def test_zone_pair_durations_occur_and_ties_count_each(spark):
+    rows = [(1, 2, float(i)) for i in range(1, 101)] + [(2, 1, 0.0)] * 9 + [(2, 1, 5.0), (3, None, 7.5)]
+    trips = spark.createDataFrame(rows, "pulocationid int, dolocationid int, duration_min double")
+    got = sorted(map(tuple, zone_pair_duration_spread(trips).collect()))
+    assert got == [(1, 2, 100, 1.0, 10.0, 50.0, 90.0, 99.0), (2, 1, 10, 0.0, 0.0, 0.0, 0.0, 5.0), (3, None, 1, 7.5, 7.5, 7.5, 7.5, 7.5)]
