@@ -209,11 +209,12 @@ def repeated_spans(keyed: DataFrame, window: int) -> DataFrame:
     ``text``. First all stretches meet their like by prefix and content. All but
     the first of equal stretches are repeats as a whole. Where different
     stretches share a prefix, the first of each kind is compared word by word.
+    Rows that agree in all three columns count once, or each would repeat the other.
     """
     alike = Window.partitionBy("prefix", "content").orderBy("id", "twin", "start")
     group = Window.partitionBy("prefix")
     marked = (
-        _find_stretches(keyed, window).repartition("prefix")
+        _find_stretches(keyed.distinct(), window).repartition("prefix")
         .withColumn("first", F.row_number().over(alike) == 1)
         .withColumns({"kinds": F.sum(F.col("first").cast("int")).over(group)})
     )
@@ -223,7 +224,7 @@ def repeated_spans(keyed: DataFrame, window: int) -> DataFrame:
         "stretches",
     )
     parts = marked.where("not repeat").groupBy("id", "twin").agg(F.collect_list(F.struct("prefix", "start", "windows", "crowded")).alias("parts"))
-    located = keyed.join(parts, _same_text(keyed, parts)).select(keyed["id"], keyed["twin"], "text", "parts")
+    located = keyed.join(parts, _same_text(keyed, parts)).select(keyed["id"], keyed["twin"], "text", "parts").distinct()
     compared = _compare(_words_of(located, window), window)
     spans = marked.where("repeat").select("id", "twin", "start", "windows").union(compared)
     return spans.groupBy("id", "twin").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))

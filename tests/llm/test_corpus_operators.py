@@ -142,6 +142,15 @@ def test_removed_words_match_a_scan_of_all_windows(docs, rows, nothing, monkeypa
     assert substrings.remove_repeats(nothing).count() == 0
 
 
+def test_rows_that_occur_twice_keep_their_text(spark):
+    whole, start = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}" for i in range(30))
+    rows = [(1, whole), (1, whole), (2, f"{start} x y"), (2, f"{start} x y"), (3, f"{start} x z")]
+    for parts in (1, 5):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        found = substrings.remove_repeats(docs).select("row.*", "n_removed").collect()
+        assert sorted(map(tuple, found)) == [(1, whole, 0), (1, whole, 0), (2, "x y", 30), (2, "x y", 30), (3, "z", 31)]
+
+
 def test_main_text_of_pages():
     page = """<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href=/>Home</a></nav>
     <div class="ad">Buy this</div><article><h1>Fish &amp; chips</h1><p>First  <b>par</b>t.<p>Second&nbsp;part.
