@@ -189,6 +189,48 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert found == {1: ["BSD-2-Clause"], 2: ["BSD-3-Clause"], 3: [], 4: ["MIT notice", "All rights reserved"], 5: [], 6: []}
 
 
+def test_original_licence_notices_are_found(spark):
+    apache = """Copyright 2020 Somebody
+
+   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+
+   Unless required by applicable law or agreed to in writing, software"""
+    gnu = """    This program is free software{mark} you can redistribute it and/or modify
+    it under the terms of the GNU {kind}General Public License as published by
+    the Free Software Foundation{then} either version {version} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,"""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    texts = {
+        apache: ["Apache-2.0 header"],
+        apache.replace("\n", "\n# "): ["Apache-2.0 header"],
+        apache.replace("\n", "\n * "): ["Apache-2.0 header"],
+        gnu.format(mark=":", kind="", then=",", version=3): ["GPL-3.0-or-later"],
+        gnu.format(mark=";", kind="", then=";", version=2): ["GPL-2.0-or-later"],
+        gnu.format(mark=";", kind="Lesser ", then=";", version=2.1): ["LGPL-2.1-or-later"],
+        gnu.format(mark=":", kind="Affero ", then=",", version=3): ["AGPL-3.0-or-later"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright": ["GPL-3.0 text"],
+        mpl: ["MPL-2.0"],
+        isc: ["ISC"],
+        "This work is licensed under a Creative Commons\nAttribution 4.0 International License.": ["CC-BY-4.0"],
+        "The text is licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "Nobody had released under the MIT License. Some rights reserved, not all rights reserved yet.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(docs).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_mixture_meets_its_targets(spark, nothing):
     r = random.Random(8)
     sources = ["a"] * 600 + ["b"] * 90 + ["c"] * 200 + [None] * 110
