@@ -8,16 +8,18 @@ from fareline.session import stage
 
 #: The most frequent short words of English, German, French and Spanish.
 COMMON_WORDS = (
-    "the of and to "
-    "der die und den "
-    "de la le et "
-    "que el en los"
+    "the of and to in is "
+    "der die und den von das "
+    "de la le et les des "
+    "que el y en los un"
 ).split()
-#: Characters outside each class; what is in none of the classes or white space is another letter.
+#: Character classes told apart; letters of no other class are the rest.
 CHARACTER_CLASSES = {
-    "upper-case letters": r"\P{Lu}+",
-    "digits": r"\P{Nd}+",
-    "marks": r"[\p{L}\p{M}\p{N}\p{Z}\p{C}]+",
+    "upper-case letters": r"\p{Lu}",
+    "digits": r"\p{Nd}",
+    "white space": r"\x20\x09-\x0D",
+    "full stops and commas": r".,",
+    "other marks": r"\p{P}\p{S}&&[^.,]",
 }
 
 MIN_WORDS = 10
@@ -62,10 +64,10 @@ def duplicate_lines(text: Column) -> Column:
     return (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
-def class_shares(text: Column, tokens: Column) -> Column:
-    """The shares of upper-case letters, digits, punctuation and other marks, white space and the remaining letters."""
-    counts = [F.length(F.regexp_replace(text, others, "")) for others in CHARACTER_CLASSES.values()]
-    return _shares(F.array(*counts, F.length(text) - F.length(F.array_join(tokens, ""))), F.length(text))
+def class_shares(text: Column) -> Column:
+    """The share of each character class in a text, the remaining characters last."""
+    counts = F.array(*(F.length(F.regexp_replace(text, f"[^{kind}]+" if "&&" not in kind else r"[\p{L}\p{M}\p{N}\p{Z}\p{C}.,]+", "")) for kind in CHARACTER_CLASSES.values()))
+    return _shares(counts, F.length(text))
 
 
 def common_word_shares(tokens: Column) -> Column:
@@ -96,7 +98,7 @@ def _with_shares(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     """``row`` (the input row), ``text``, ``lang``, ``tokens`` and the two histograms."""
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     split = docs.select(row, F.coalesce(text_col, F.lit("")).alias("text"), F.col(lang_col).alias("lang"), words(F.col(text_col)).alias("tokens"))
-    return split.withColumns({"characters": class_shares(F.col("text"), F.col("tokens")), "common": common_word_shares(F.col("tokens"))})
+    return split.withColumns({"characters": class_shares(F.col("text")), "common": common_word_shares(F.col("tokens"))})
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_words: int = 70) -> DataFrame:
@@ -113,7 +115,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
         return let(found, lambda bins: F.transform(bins, lambda share: share / F.aggregate(bins, F.lit(0.0), lambda a, b: a + b)))
 
     return shares.groupBy(F.col("lang").alias("reference_lang")).agg(
-        medians("characters", len(CHARACTER_CLASSES) + 2).alias("usual_characters"), medians("common", len(COMMON_WORDS) + 1).alias("usual_common")
+        medians("characters", len(CHARACTER_CLASSES) + 1).alias("usual_characters"), medians("common", len(COMMON_WORDS) + 1).alias("usual_common")
     )
 
 
@@ -122,7 +124,7 @@ def assess(
     text_col: str = "text",
     lang_col: str = "lang",
     references: DataFrame | None = None,
-    max_distance: float = 0.16,
+    max_distance: float = 0.2,
     min_words: int = 70,
 ) -> DataFrame:
     """Measure every document and decide whether to keep it.
@@ -134,9 +136,10 @@ def assess(
 
     A document that passes the base rules is dropped when the mean distance of
     its character classes and its common words from those of its language is
-    above ``max_distance``. Texts of fewer than ``min_words`` are too short to
-    judge by their histograms: their distances are null and do not count, as
-    for a language without a reference. Null texts count as empty and fail the
+    above ``max_distance``. Shares vary more in short texts, so below
+    ``min_words`` the limit grows with the inverse square root of the length:
+    it is twice as wide at a quarter of ``min_words``. Distances are null and do
+    not count for a language without a reference. Null texts count as empty and fail the
     base rules. ``references`` comes from
     :func:`language_references`; by default it is computed over ``docs``.
     """
@@ -151,11 +154,11 @@ def assess(
         symbols.cast("long").alias("n_symbols"),
         duplicate_lines(F.col("text")).alias("n_dup_lines"),
         repeated_window_words(F.col("tokens")).alias("n_repeat_words"),
-        F.when(F.size("tokens") >= min_words, divergence(F.col("characters"), F.col("usual_characters"))).alias("character_distance"),
-        F.when(F.size("tokens") >= min_words, divergence(F.col("common"), F.col("usual_common"))).alias("word_distance"),
+        divergence(F.col("characters"), F.col("usual_characters")).alias("character_distance"),
+        divergence(F.col("common"), F.col("usual_common")).alias("word_distance"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    strange = (F.col("character_distance") + F.col("word_distance")) / 2 > max_distance
+    strange = (F.col("character_distance") + F.col("word_distance")) / 2 > max_distance * F.sqrt(F.greatest(min_words / F.greatest("n_words", F.lit(1)), F.lit(1.0)))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False)))
 
 

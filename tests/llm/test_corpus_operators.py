@@ -66,6 +66,20 @@ def test_quality_drops_symbol_soup_and_keeps_prose(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(60))
 
 
+def test_quality_judges_short_texts_too(spark):
+    r = random.Random(5)
+    names = ["".join(r.choices("abcdefghij", k=6)) for _ in range(2000)]
+
+    def prose(n):
+        return " ".join(["the", *r.sample(names, 2), "of", *r.sample(names, 2), "and", *r.sample(names, 2)][i % 9] for i in range(n)) + "."
+
+    # Made-up symbol soup.
+    soup = [" ".join(w + "$$$" for w in r.sample(names, n)) for n in (30, 60)]
+    texts = [prose(200) for _ in range(30)] + [prose(n) for n in (15, 30, 60)] + soup
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(33))
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_bit_sliced_comparison_finds_all_near_pairs(radius):
     r = random.Random(radius)
