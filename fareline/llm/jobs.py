@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import html_text, katz, licenses, mixing, pieces, quality, simhash, substrings
+from fareline.llm import html_text, katz, licenses, mixing, pieces, quality, secret_scan, simhash, substrings
 from fareline.llm.text import read, words
 
 
@@ -69,3 +69,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix(sizes, F.col("n_words")).select(
         "row.doc_id", "size", "source_size", "target", (F.size("places") * F.col("size")).alias("taken"), "places"
     )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds likely secrets: how many of each known form, a digest of their places, and all places."""
+    found = secret_scan.find_secrets(read(spark, tables_dir, "documents", "doc_id", "text"))
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    known = F.filter("spans", lambda span: span["kind"] != "random")
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("row.doc_id", *counts, F.sha2(F.encode(listed(known), "UTF-8"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

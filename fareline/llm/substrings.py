@@ -1,6 +1,5 @@
 """Remove passages that were already seen in the corpus, found with suffix trees over groups of suffixes."""
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fareline.llm.text import SPACE_CLASS, utf8
+from fareline.llm.text import WORD_AND_SPACE, utf8
 from fareline.session import stage
 
 #: Words of the prefix that first groups the suffixes.
 PREFIX_WORDS = 6
 #: Groups of more distinct stretches than this are split by a longer prefix.
 GROUP_STRETCHES = 20_000
-WORD_AND_SPACE = re.compile(rf"[^{SPACE_CLASS[1:-1]}]+{SPACE_CLASS}*".encode())
 #: Bytes of whole groups for which a worker builds one tree.
 BYTES_AT_ONCE = 8 << 20
 FACTOR = 0x9E3779B97F4A7C15

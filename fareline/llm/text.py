@@ -1,5 +1,6 @@
 """What the text operators share: the definition of a word, and bounded batches for Python workers."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 #: ASCII white space: a word is a longest run of anything else.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
+#: A word with the white space behind it, in UTF-8.
+WORD_AND_SPACE = re.compile(rf"[^{SPACE_CLASS[1:-1]}]+{SPACE_CLASS}*".encode())
 
 
 def words(text: Column) -> Column:
