@@ -13,8 +13,10 @@ from fareline import trips
 from fareline.functions.aggregate import exact_avg, exact_sum
 from fareline.functions.derive import month_start, null_aware_hash
 from fareline.functions.rules import rule_array
+from fareline.operators.chains import chain_totals
 from fareline.operators.metrics import approx_quantiles
 from fareline.operators.quality import rule_counts_by, table_checks
+from fareline.operators.sweep import overlaps_per_hour
 
 
 def od_zone_flows(clean: DataFrame) -> DataFrame:
@@ -191,3 +193,26 @@ def zone_pair_duration_spread(clean: DataFrame, percents=(1, 10, 50, 90, 99)) ->
     totals = counts.withColumns({"trips": F.sum("n").over(whole), "reached": F.sum("n").over(whole.orderBy("duration_min"))})
     quantiles = [F.min(F.when(F.col("reached") * 100 >= F.col("trips") * p, F.col("duration_min"))).alias(f"q{p:02d}") for p in percents]
     return totals.groupBy(*pair, "trips").agg(*quantiles)
+
+
+def trips_under_way(clean: DataFrame) -> DataFrame:
+    """Per clock hour, the most trips under way at once, since when, and the minutes driven in it."""
+    found = overlaps_per_hour(clean, "pickup_ts", "dropoff_ts")
+    return found.select("hour_start", F.col("peak").alias("peak_trips"), "peak_at", "busy_min")
+
+
+def zone_chain_earnings(clean: DataFrame, follow_on: float = 0.9) -> DataFrame:
+    """What a fare from each pickup zone earns with the fares that follow from where it ends.
+
+    ``follow_on`` is the chance that another fare starts where a trip ends.
+    Trips need both zone ids and a finite total.
+    """
+    amount = F.col("total_amount")
+    finite = ~F.isnan(amount) & (F.abs(amount) < float("inf"))
+    moves = clean.where(F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull() & finite)
+    found = chain_totals(moves, "pulocationid", "dolocationid", ["total_amount", "duration_min"], follow_on)
+    per_min = F.try_divide(F.col("chain_total_amount"), F.col("chain_duration_min"))
+    return found.select(
+        "pulocationid", F.col("moves").alias("trips"), F.col("chain_total_amount").alias("chain_revenue"),
+        F.col("chain_duration_min").alias("chain_min"), per_min.alias("revenue_per_min"),
+    )

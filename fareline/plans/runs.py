@@ -26,6 +26,7 @@ from fareline.plans import (
     models,
     published,
     reports,
+    restatements,
     silver,
 )
 from fareline.plans.refine import refine, report_frame
@@ -227,9 +228,21 @@ def zone_pair_duration_spread(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.zone_pair_duration_spread(clean(spark, tables_dir))
 
 
+def trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.trips_under_way(clean(spark, tables_dir))
+
+
+def zone_chain_earnings(spark: SparkSession, tables_dir: str, follow_on: float = 0.9) -> DataFrame:
+    return reports.zone_chain_earnings(clean(spark, tables_dir), follow_on)
+
+
 # Raw batches -------------------------------------------------------------
 
 
+def month_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restatements.month_restatements(raw_trips(spark, tables_dir))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_reports.late_arrivals(raw_trips(spark, tables_dir))
 
