@@ -93,6 +93,11 @@ def _places(ids: pa.Array) -> np.ndarray:
     return pc.rank(ids, null_placement="at_start", tiebreaker="dense").to_numpy()
 
 
+def _differ(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the one before, in sorted columns."""
+    return np.logical_or.reduce([np.append(True, c[1:] != c[:-1]) for c in columns])[: len(columns[0])]
+
+
 def _find_stretches(keyed: DataFrame, window: int) -> DataFrame:
     """All stretches of all texts. Copies within a batch are ``settled`` at once and only the first goes on to its group."""
 
@@ -105,7 +110,9 @@ def _find_stretches(keyed: DataFrame, window: int) -> DataFrame:
                 continue
             prefix, content, start, count = map(np.concatenate, zip(*parts, strict=True))
             place = _places(ids)
-            order = np.lexsort((start, twins.to_numpy()[row], place[row], content, prefix))
+            twin = twins.to_numpy()[row]
+            order = np.lexsort((start, twin, place[row], content, prefix))
+            order = order[_differ(prefix[order], content[order], place[row][order], twin[order], start[order])]
             prefix, content, start, count, row = (x[order] for x in (prefix, content, start, count, row))
             settled = np.concatenate([[False], (prefix[1:] == prefix[:-1]) & (content[1:] == content[:-1])])
             prefix = np.where(settled, content + start.astype(np.uint64) * np.uint64(FACTOR) + row.astype(np.uint64), prefix)
@@ -116,7 +123,7 @@ def _find_stretches(keyed: DataFrame, window: int) -> DataFrame:
             )
 
     kind = keyed.schema["id"].dataType.simpleString()
-    return keyed.mapInArrow(cut, f"id {kind}, twin int, prefix long, content long, start int, windows int, settled boolean")
+    return keyed.mapInArrow(cut, f"id {kind}, twin long, prefix long, content long, start int, windows int, settled boolean")
 
 
 def _compare(located: DataFrame, window: int) -> DataFrame:
@@ -145,7 +152,9 @@ def _compare(located: DataFrame, window: int) -> DataFrame:
             return
         texts = [w.encode("utf-8", "surrogatepass").split(b" ") for w in table["words"].to_pylist()]
         starts = table["start"].to_numpy()
-        order = np.lexsort((starts, table["twin"].to_numpy(), _places(table["id"].combine_chunks())))
+        twins, place = table["twin"].to_numpy(), _places(table["id"].combine_chunks())
+        order = np.lexsort((starts, twins, place))
+        order = order[_differ(place[order], twins[order], starts[order])]
         found = seen_before([texts[i] for i in order], [len(texts[i]) - window + 1 for i in order], window)
         row = np.repeat(order, [int(f.sum()) for f in found])
         offset = np.concatenate([np.flatnonzero(f) for f in found])
@@ -156,7 +165,7 @@ def _compare(located: DataFrame, window: int) -> DataFrame:
 
     kind = located.schema["id"].dataType.simpleString()
     grouped = located.repartition("prefix").sortWithinPartitions("prefix")
-    return grouped.mapInArrow(build, f"id {kind}, twin int, start int, windows int")
+    return grouped.mapInArrow(build, f"id {kind}, twin long, start int, windows int")
 
 
 def _words_of(rows: DataFrame, window: int) -> DataFrame:
@@ -168,20 +177,22 @@ def _words_of(rows: DataFrame, window: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = _places(batch["id"])
+            place, twin = _places(batch["id"]).tolist(), batch["twin"].to_pylist()
             out, single = [], []
             for row, (text, parts) in enumerate(zip(batch["text"].to_pylist(), batch["parts"].to_pylist(), strict=True)):
                 words = utf8(text).split()
                 for part in parts:
                     start, n = part["start"], part["windows"]
                     if part["crowded"]:
-                        single += [(b" ".join(words[i : i + window]), place[row], row, i) for i in range(start, start + n)]
+                        single += [(b" ".join(words[i : i + window]), place[row], twin[row], i, row) for i in range(start, start + n)]
                     else:
                         out.append((part["prefix"], row, start, b" ".join(words[start : start + n + window - 1]), False))
-            before = None
-            for words, _, row, start in sorted(single):
-                settled = words == before
-                before = words
+            before = (None,)
+            for words, *where, start, row in sorted(single):
+                if before == (words, *where, start):
+                    continue  # the row occurs twice
+                settled = words == before[0]
+                before = (words, *where, start)
                 prefix = xxhash.xxh64_intdigest(words, row * 1_000_003 + start if settled else 0)
                 out.append((prefix - (1 << 63), row, start, b"" if settled else words, settled))
             if out:
@@ -193,7 +204,7 @@ def _words_of(rows: DataFrame, window: int) -> DataFrame:
                 )
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(read, f"prefix long, id {kind}, twin int, start int, words string, settled boolean")
+    return rows.mapInArrow(read, f"prefix long, id {kind}, twin long, start int, words string, settled boolean")
 
 
 def _same_text(left: DataFrame, right: DataFrame) -> Column:
@@ -207,22 +218,23 @@ def repeated_spans(keyed: DataFrame, window: int) -> DataFrame:
     ``text``. First all stretches meet their like by prefix and content. All but
     the first of equal stretches are repeats as a whole. Where different
     stretches share a prefix, the first of each kind is compared word by word.
-    Rows that agree in all three columns count once, or each would repeat the other.
+    Rows that agree in all three columns count once, or each would repeat the
+    other: their stretches agree in id, twin and start, and the copies are left out.
     """
     alike = Window.partitionBy("prefix", "content").orderBy("id", "twin", "start")
     group = Window.partitionBy("prefix")
     marked = (
-        _find_stretches(keyed.distinct(), window).repartition("prefix")
-        .withColumn("first", F.row_number().over(alike) == 1)
+        _find_stretches(keyed, window).repartition("prefix")
+        .withColumns({"first": F.row_number().over(alike) == 1, "earliest": F.rank().over(alike) == 1})
         .withColumns({"kinds": F.sum(F.col("first").cast("int")).over(group)})
     )
-    repeat = F.col("settled") | ~F.col("first")
+    repeat = F.col("settled") | ~F.col("earliest")
     marked = stage(
-        marked.where(repeat | (F.col("kinds") > 1)).select("id", "twin", "start", "windows", "prefix", repeat.alias("repeat"), (F.col("kinds") > GROUP_STRETCHES).alias("crowded")),
+        marked.where(repeat | (F.col("first") & (F.col("kinds") > 1))).select("id", "twin", "start", "windows", "prefix", repeat.alias("repeat"), (F.col("kinds") > GROUP_STRETCHES).alias("crowded")),
         "stretches",
     )
     parts = marked.where("not repeat").groupBy("id", "twin").agg(F.collect_list(F.struct("prefix", "start", "windows", "crowded")).alias("parts"))
-    located = keyed.join(parts, _same_text(keyed, parts)).select(keyed["id"], keyed["twin"], "text", "parts").distinct()
+    located = keyed.join(parts, _same_text(keyed, parts)).select(keyed["id"], keyed["twin"], "text", "parts")
     compared = _compare(_words_of(located, window), window)
     spans = marked.where("repeat").select("id", "twin", "start", "windows").union(compared)
     return spans.groupBy("id", "twin").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
@@ -240,7 +252,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Rows that repeat both id and text count as one document.
     """
     others = [c for c in docs.columns if c not in (id_col, text_col)]
-    columns = [F.col(id_col).alias("id"), F.hash(F.coalesce(F.col(text_col), F.lit(""))).alias("twin"), F.col(text_col).alias("text")]
+    columns = [F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("twin"), F.col(text_col).alias("text")]
     keyed = docs.select(*columns, *([F.struct(*(F.col(f"`{c}`") for c in others)).alias("others")] if others else []))
     spans = repeated_spans(docs.select(*columns), window)
 
