@@ -17,8 +17,10 @@ T0 = dt.datetime(2023, 1, 1)
 
 
 def test_overlaps_match_a_count_at_every_instant(spark):
+    def at(minutes):
+        return T0 + dt.timedelta(minutes=minutes)
+
     r = random.Random(1)
-    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
     trips = [(at(a := r.randint(0, 600) / 2), at(a + r.choice([0, 0.5, 7, 30, 60, 200, -3]))) for _ in range(150)]
     trips += [(at(60), at(120)), (at(120), at(180)), (at(0), None), (None, at(0)), (at(2000.001), at(2000.002))]
     found = {row.hour_start: row for row in overlaps_per_hour(spark.createDataFrame(trips, "a timestamp, b timestamp"), "a", "b").collect()}
