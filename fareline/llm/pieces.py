@@ -19,7 +19,7 @@ SPACE = "▁"
 #: What the lattice is built for: a word with the spaces before it, spaces at the end, or line ends. No piece spans two of them.
 UNIT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
 #: Bytes of ids and texts from which a block of documents is closed.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
 #: Distinct words that a task cuts into pieces; each has a dozen edges or more.
 WORDS_AT_ONCE = 50_000
 #: Words whose pieces are put in place at a time.

@@ -32,7 +32,7 @@ def utf8(text: str | None) -> bytes:
     return text.encode("utf-8", "surrogatepass") if text else b""
 
 
-def bound_batches(spark: SparkSession, megabytes: int = 16) -> None:
+def bound_batches(spark: SparkSession, megabytes: int = 4) -> None:
     """Limit the Arrow batches sent to Python workers by size, so that very long texts do not add up."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(megabytes << 20))
 
