@@ -8,17 +8,23 @@ the latest ``requested_at`` (then the highest request_id). An extraction
 fails when a page it needs has no such answer or the answer is not a JSON
 array of objects.
 
-The replay works per page, not per record: page metadata (one row per
-requested page, without bodies) is ordered within each extraction by a
-window, the stopping page is found, and only then are the bodies of the
-pages that count exploded into records.
+The replay works per page. Which request answers a page is decided from narrow
+rows; only the answers' bodies are parsed, once, and staged as records
+(:func:`read_pages`). Where each extraction's reading ends follows from the sizes
+of its pages, and the records that count are joined back to that.
 """
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.functions.parse import parse_timestamp
 from fareline.schemas import RAW_FIELDS
+from fareline.session import stage
+
+log = logging.getLogger(__name__)
 
 RECORDS_TYPE = T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in RAW_FIELDS]))
 
@@ -31,7 +37,8 @@ def parse_page(body) -> Column:
     """
     b = F.col(body) if isinstance(body, str) else body
     parsed = F.from_json(b, RECORDS_TYPE)
-    is_array = b.rlike(r"\A[ \t\r\n]*\[") & b.rlike(r"\][ \t\r\n]*\z")
+    # With one more element behind it, the body makes an array of two only if it is one whole value.
+    is_array = b.rlike(r"\A[ \t\r\n]*\[") & (F.json_array_length(F.concat(F.lit("["), b, F.lit(",0]"))) == 2)
     all_objects = ~F.exists(parsed, lambda r: r.isNull())
     return F.when(is_array & parsed.isNotNull() & all_objects, parsed)
 
@@ -39,12 +46,15 @@ def parse_page(body) -> Column:
 def payload_rows(pages: DataFrame) -> DataFrame:
     """One row per object of every successful page body: request_id, position and the 19 raw fields.
 
-    Bodies that are not JSON arrays of objects give no rows; ``malformed_bodies`` counts them.
+    Bodies that are not JSON arrays of objects give no rows; their number is logged.
     """
-    ok = pages.filter(F.col("http_status") == 200).select("request_id", parse_page("body").alias("_records"))
-    return ok.select("request_id", F.posexplode("_records").alias("position", "_r")).select(
-        "request_id", F.col("position").cast("int"), *[F.col(f"_r.{f}").alias(f) for f in RAW_FIELDS]
-    )
+    ok = pages.where("http_status = 200").select("request_id", parse_page("body").alias("records"))
+    parsed = stage(ok, "payloads")
+    malformed = parsed.where("records is null").count()
+    if malformed:
+        log.warning("%d page bodies are not JSON arrays of objects", malformed)
+    rows = parsed.select("request_id", F.posexplode("records").alias("position", "record"))
+    return rows.select("request_id", "position", *(F.col(f"record.{f}").alias(f) for f in RAW_FIELDS))
 
 
 def malformed_bodies(pages: DataFrame) -> DataFrame:
@@ -53,141 +63,90 @@ def malformed_bodies(pages: DataFrame) -> DataFrame:
     return ok.agg(F.count_if(parse_page("body").isNull()).alias("malformed_bodies"))
 
 
-def page_answers(pages: DataFrame) -> DataFrame:
-    """One row per (extract_id, page_offset) requested, with its answer body (null if never answered)."""
-    answer = F.max(
-        F.when(F.col("http_status") == 200, F.struct("requested_at", "request_id", F.col("body")))
-    )
+def latest_answers(pages: DataFrame) -> DataFrame:
+    """One row per page an extraction requested: ``answer_id`` is the request whose answer counts, null if none came."""
+    answer = F.max(F.when(F.col("http_status") == 200, F.struct("requested_at", "request_id")))
     return pages.groupBy("extract_id", "page_offset").agg(
-        F.first("window_start").alias("window_start"),
-        F.first("max_rows", ignorenulls=True).alias("max_rows"),
+        F.max("window_start").alias("window_start"),
+        F.max("max_rows").alias("max_rows"),
         F.min("page_limit").alias("page_limit"),
-        answer.alias("_answer"),
+        answer["request_id"].alias("answer_id"),
     )
 
 
-def extraction_pages(pages: DataFrame) -> DataFrame:
-    """Per requested page: whether the replay reads it, and how many records it contributes.
-
-    Reading only goes past a page that was answered, parsed, full, and left
-    the cap unreached, so every page before the one where reading ends is
-    full: page i starts at record i * page_limit. The ending page is therefore
-    the lowest page index whose own answer stops reading, or the lowest index
-    that was never requested, whichever comes first; both are plain
-    per-extraction minimums, so no extraction's pages need to be ordered in
-    one task. Pages whose offset is not a multiple of the limit are never
-    needed and are ignored.
+def read_pages(pages: DataFrame) -> DataFrame:
+    """The pages of :func:`latest_answers` with their ``records`` and how many these are (``size``), staged.
 
-    Columns: extract_id, window_start, page_offset, page_no, used (page read
-    under the rule), record_base (records held before the page), take (records
-    kept from it), plus the per-extraction outcome: succeeded, pages_used, records.
+    Both are null for a page without an answer, or with one that is not a JSON array of objects.
     """
-    answers = page_answers(pages)
-    size = F.size(parse_page(F.col("_answer.body")))
-    meta = answers.select(
-        "extract_id",
-        "window_start",
-        "max_rows",
-        "page_limit",
-        "page_offset",
-        F.when(size >= 0, size).alias("_n"),
-        F.when(F.col("page_offset") % F.col("page_limit") == 0, F.col("page_offset") / F.col("page_limit"))
-        .cast("long")
-        .alias("page_no"),
-    ).filter(F.col("page_no").isNotNull())
-    cap = F.col("max_rows")
-    goes_on = (
-        F.col("_n").isNotNull()
-        & (F.col("_n") == F.col("page_limit"))
-        & (cap.isNull() | ((F.col("page_no") + 1) * F.col("page_limit") < cap))
-    )
-    ends = meta.groupBy("extract_id").agg(
-        F.min(F.when(~F.coalesce(goes_on, F.lit(False)), F.col("page_no"))).alias("_end_no"),
-        F.count(F.lit(1)).alias("_pages"),
-    )
-    candidates = meta.select("extract_id", (F.col("page_no") + 1).alias("page_no")).unionByName(
-        meta.select("extract_id", F.lit(0).cast("long").alias("page_no")).distinct()
-    )
-    gaps = (
-        candidates.join(meta.select("extract_id", "page_no"), ["extract_id", "page_no"], "left_anti")
-        .groupBy("extract_id")
-        .agg(F.min("page_no").alias("_gap_no"))
-    )
-    outcome = ends.join(gaps, "extract_id", "left")
-    n_extractions = outcome.count()
-    if n_extractions <= 1_000_000:
-        outcome = F.broadcast(outcome)
-    step = meta.join(outcome, "extract_id")
-    stop_no = F.least(F.coalesce(F.col("_end_no"), F.col("_gap_no")), F.col("_gap_no"))
-    step = step.withColumn("_stop_no", stop_no)
-    end_ok = (F.col("_end_no").isNotNull()) & (F.col("_end_no") < F.col("_gap_no"))
-    step = step.withColumn("_end_ok", end_ok)
-    end_page = meta.join(outcome.select("extract_id", "_end_no"), "extract_id").filter(
-        F.col("page_no") == F.col("_end_no")
-    ).select("extract_id", F.col("_n").alias("_end_n"))
-    step = step.join(F.broadcast(end_page) if n_extractions <= 1_000_000 else end_page, "extract_id", "left")
-    succeeded = F.col("_end_ok") & F.col("_end_n").isNotNull()
-    base = F.col("page_no") * F.col("page_limit")
-    used = F.col("page_no") < F.col("_stop_no") + F.when(succeeded, 1).otherwise(0)
-    take = F.when(
-        succeeded & used, F.greatest(F.lit(0), F.least(F.col("_n"), F.coalesce(cap - base, F.col("_n"))))
-    )
-    records = F.when(
-        succeeded,
-        F.least(F.col("_end_no") * F.col("page_limit") + F.col("_end_n"), F.coalesce(cap, F.lit(1 << 62))),
-    )
-    return step.select(
-        "extract_id",
-        "window_start",
-        "page_offset",
-        "page_no",
-        used.alias("used"),
-        base.cast("long").alias("record_base"),
-        F.coalesce(take, F.lit(0)).cast("long").alias("take"),
-        F.coalesce(succeeded, F.lit(False)).alias("succeeded"),
-        (F.col("_stop_no") + F.when(succeeded, 1).otherwise(0)).cast("long").alias("pages_used"),
-        F.coalesce(records, F.lit(0)).cast("long").alias("records"),
-    )
+    answers = latest_answers(pages)
+    bodies = pages.select(F.col("request_id").alias("answer_id"), parse_page("body").alias("records"))
+    parsed = answers.where("answer_id is not null").join(bodies, "answer_id")
+    missing = answers.where("answer_id is null").withColumn("records", F.lit(None).cast(RECORDS_TYPE))
+    return stage(parsed.unionByName(missing).withColumn("size", F.when(F.col("records").isNotNull(), F.size("records"))), "read-pages")
 
 
-def extraction_records(pages: DataFrame) -> DataFrame:
-    """The records each successful extraction delivered: extract_id, window_start, record_no and the 19 raw fields."""
-    plan = extraction_pages(pages).filter(F.col("take") > 0).select(
-        "extract_id", "page_offset", "window_start", "record_base", "take"
-    )
-    answers = page_answers(pages).select("extract_id", "page_offset", F.col("_answer.body").alias("body"))
-    bodies = answers.join(plan, ["extract_id", "page_offset"], "inner")
-    exploded = bodies.select(
-        "extract_id", "window_start", "record_base", "take", F.posexplode(parse_page("body")).alias("_pos", "_r")
-    ).filter(F.col("_pos") < F.col("take"))
-    return exploded.select(
-        "extract_id",
-        "window_start",
-        (F.col("record_base") + F.col("_pos")).cast("long").alias("record_no"),
-        *[F.col(f"_r.{f}").alias(f) for f in RAW_FIELDS],
-    )
+def extraction_pages(read: DataFrame) -> DataFrame:
+    """Per page of :func:`read_pages`: whether the replay reads it, and which of its records count.
 
+    Reading goes on past a page that is full (it may hold more than the limit)
+    and leaves the cap unreached. So a page is read if all before it, from
+    offset 0, are there and go on; the extraction succeeds if one of these ends
+    it. Pages at offsets that are not multiples of the limit are never needed.
+    An extraction's pages are put in order without their records.
 
-def extraction_status(pages: DataFrame) -> DataFrame:
-    """Per extraction: window_start, requests, failed_requests, pages_used, records, succeeded."""
+    Columns: extract_id, window_start, page_offset, used, record_base (records
+    held before the page), take (records kept from it), succeeded.
+    """
+    own = Window.partitionBy("extract_id")
+    before = own.orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
+    limits = {"page_limit": F.min("page_limit").over(own), "max_rows": F.max("max_rows").over(own), "window_start": F.max("window_start").over(own)}
+    sized = read.select("extract_id", "window_start", "max_rows", "page_limit", "page_offset", "size").withColumns(limits)
+    held = F.coalesce(F.sum("size").over(before), F.lit(0))
+    placed = sized.where("page_offset % page_limit = 0").withColumns({"record_base": held, "page_no": F.row_number().over(own.orderBy("page_offset")) - 1})
+    full = (F.col("size") >= F.col("page_limit")) & (F.col("max_rows").isNull() | (F.col("record_base") + F.col("size") < F.col("max_rows")))
+    in_line = F.col("page_offset") == F.col("page_no") * F.col("page_limit")
+    steps = placed.withColumn("goes_on", in_line & F.coalesce(full, F.lit(False)))
+    used = in_line & F.col("size").isNotNull() & F.coalesce(F.min("goes_on").over(before), F.lit(True))
+    steps = steps.withColumn("used", used).withColumn("succeeded", F.max(F.col("used") & ~F.col("goes_on")).over(own))
+    room = F.coalesce(F.col("max_rows") - F.col("record_base"), F.col("size"))
+    take = F.when(F.col("succeeded") & F.col("used"), F.greatest(F.lit(0), F.least("size", room))).otherwise(0)
+    return steps.select("extract_id", "window_start", "page_offset", "used", "record_base", take.cast("long").alias("take"), "succeeded")
+
+
+def extraction_records(pages: DataFrame, read: DataFrame | None = None) -> DataFrame:
+    """The records each successful extraction delivered: extract_id, window_start, record_no and the 19 raw fields.
+
+    ``read`` is the result of :func:`read_pages` where the caller has it already.
+    """
+    read = read_pages(pages) if read is None else read
+    plan = extraction_pages(read).where("take > 0").select("extract_id", "page_offset", "window_start", "record_base", "take")
+    taken = read.select("extract_id", "page_offset", "records").join(plan, ["extract_id", "page_offset"])
+    rows = taken.select("extract_id", "window_start", "record_base", F.posexplode(F.slice("records", F.lit(1), F.col("take").cast("int"))).alias("place", "record"))
+    return rows.select("extract_id", "window_start", (F.col("record_base") + F.col("place")).alias("record_no"), *(F.col(f"record.{f}").alias(f) for f in RAW_FIELDS))
+
+
+def extraction_status(pages: DataFrame, read: DataFrame | None = None) -> DataFrame:
+    """Per extraction: window_start, requests, failed_requests, pages_used, records, succeeded.
+
+    ``read`` is the result of :func:`read_pages` where the caller has it already.
+    """
     requests = pages.groupBy("extract_id").agg(
         F.first("window_start").alias("window_start"),
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("http_status") != 200).alias("failed_requests"),
         F.max("requested_at").alias("last_requested_at"),
     )
-    outcome = extraction_pages(pages).groupBy("extract_id").agg(
-        F.max("pages_used").alias("pages_used"),
-        F.max("records").alias("records"),
-        F.max("succeeded").alias("succeeded"),
+    outcome = extraction_pages(read_pages(pages) if read is None else read).groupBy("extract_id").agg(
+        F.count_if("used").alias("pages_used"), F.sum("take").alias("records"), F.max("succeeded").alias("succeeded")
     )
     return requests.join(outcome, "extract_id", "left").select(
         "extract_id",
         "window_start",
         "requests",
         "failed_requests",
-        F.coalesce("pages_used", F.lit(0)).cast("long").alias("pages_used"),
-        F.when(F.col("succeeded"), F.col("records")).otherwise(F.lit(0)).cast("long").alias("records"),
+        F.coalesce("pages_used", F.lit(0)).alias("pages_used"),
+        F.coalesce("records", F.lit(0)).alias("records"),
         F.coalesce("succeeded", F.lit(False)).alias("succeeded"),
         "last_requested_at",
     )
@@ -223,3 +182,65 @@ def extraction_overlap(records: DataFrame) -> DataFrame:
         "distinct_records",
         (F.col("records") - F.col("distinct_records")).alias("repeated_records"),
     )
+
+
+def page_timeline(pages: DataFrame) -> DataFrame:
+    """Every request with its place in its extraction and the seconds since the one before, of any page and of the same page.
+
+    Requests are ordered by time, then by id. A page's first request is ``first``;
+    a later one is a ``retry`` if the page's previous request failed, else a
+    ``refetch``. Bodies are not read.
+    """
+    order = ["requested_at", "request_id"]
+    extraction = Window.partitionBy("extract_id").orderBy(*order)
+    page = Window.partitionBy("extract_id", "page_offset").orderBy(*order)
+    previous = F.lag("http_status").over(page)
+
+    at = F.col("requested_at").cast("timestamp")
+
+    def seconds_since(requests: Window) -> Column:
+        return (F.unix_micros(at) - F.unix_micros(F.lag(at).over(requests))) / 1_000_000
+
+    return pages.select(
+        "extract_id",
+        F.row_number().over(extraction).alias("request_no"),
+        "request_id",
+        "page_offset",
+        "http_status",
+        at.alias("requested_at"),
+        F.when(F.row_number().over(page) == 1, "first").when(previous == 200, "refetch").otherwise("retry").alias("kind"),
+        previous.alias("previous_status"),
+        seconds_since(extraction).alias("gap_sec"),
+        seconds_since(page).alias("page_wait_sec"),
+    )
+
+
+def month_coverage(pages: DataFrame) -> DataFrame:
+    """Which part of its month each successful extraction covers, and how many of the week's 168 hours it says nothing about.
+
+    Pages come in pickup order, so an extraction that its cap cut off covers the
+    month up to its latest pickup. Only pickups inside the month count. The
+    hours seen are set as bits of one bitmap per extraction, which partial
+    results merge.
+    """
+    bounds = (F.max(c).cast("timestamp").alias(c) for c in ("window_start", "window_end"))
+    windows = pages.groupBy("extract_id").agg(*bounds, F.max("max_rows").alias("max_rows"))
+    read = read_pages(pages)
+    delivered = extraction_status(pages, read).where("succeeded").select("extract_id", "records")
+    pickups = extraction_records(pages, read).select("extract_id", parse_timestamp("tpep_pickup_datetime").alias("pickup"))
+    placed = pickups.join(windows, "extract_id").where("pickup >= window_start and pickup < window_end")
+    slot = F.weekday("pickup") * 24 + F.hour("pickup")
+    seen = placed.groupBy("extract_id").agg(F.max("pickup").alias("latest"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(slot + 1))).alias("slots"))
+    capped = F.coalesce(F.col("records") >= F.col("max_rows"), F.lit(False))
+    until = F.when(~F.col("capped"), F.col("window_end")).otherwise(F.coalesce("latest", "window_start"))
+    start, end, covered = (F.unix_micros(c) for c in ("window_start", "window_end", "covered_until"))
+    joined = delivered.join(windows, "extract_id").join(seen, "extract_id", "left").withColumn("capped", capped).withColumn("covered_until", until)
+    return joined.select(
+        "extract_id",
+        "window_start",
+        "records",
+        "capped",
+        "covered_until",
+        F.when(end > start, F.round(100 * (covered - start) / (end - start), 1)).alias("covered_pct"),
+        (168 - F.coalesce("slots", F.lit(0))).cast("int").alias("slots_missing"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from fareline.operators import paging
 from fareline.schemas import RAW_FIELDS
+from fareline.session import stage
 from fareline.sources.raw_batches import batch_id_column
 
 LINEAGE_FIELDS = [
@@ -30,15 +31,29 @@ def backfill_records(pages: DataFrame, first_month=None, last_month=None) -> Dat
         scoped = scoped.filter(F.col("window_start") >= F.to_timestamp(F.lit(str(first_month))))
     if last_month is not None:
         scoped = scoped.filter(F.col("window_start") <= F.to_timestamp(F.lit(str(last_month))))
-    status = paging.extraction_status(scoped)
+    read = paging.read_pages(scoped)
+    status = paging.extraction_status(scoped, read)
     chosen = paging.latest_successful_per_window(status)
     landed = status.select("extract_id", F.col("last_requested_at").alias("landed_at"))
-    records = paging.extraction_records(scoped).join(chosen.select("extract_id"), "extract_id", "left_semi")
+    records = paging.extraction_records(scoped, read).join(chosen.select("extract_id"), "extract_id", "left_semi")
     return records.join(landed, "extract_id").select(
         "window_start", "extract_id", "record_no", *RAW_FIELDS, "landed_at"
     )
 
 
+def month_batch(pages: DataFrame) -> tuple[str, DataFrame]:
+    """The latest successful extraction of one month's requests, and its records with their landing time."""
+    read = paging.read_pages(pages)
+    status = stage(paging.extraction_status(pages, read), "month-status")
+    chosen = status.where("succeeded").orderBy(F.desc("last_requested_at"), F.desc("extract_id")).first()
+    if chosen is None:
+        tried = ", ".join(r["extract_id"] for r in status.orderBy("extract_id").collect())
+        raise ExtractionFailed(f"no extraction of the month succeeded: {tried}")
+    records = paging.extraction_records(pages, read).where(F.col("extract_id") == chosen["extract_id"])
+    landed_at = F.lit(chosen["last_requested_at"]).cast("timestamp").alias("landed_at")
+    return chosen["extract_id"], records.select("window_start", "extract_id", "record_no", *RAW_FIELDS, landed_at)
+
+
 def land_backfill(records: DataFrame, root: str) -> None:
     """Write one raw batch per month window, named from the window; rewriting a month replaces only its batch."""
     out = records.withColumn("batch_id", batch_id_column("window_start"))
@@ -86,9 +101,10 @@ def fetch_and_land(spark: SparkSession, url: str, windows, run_id: str, root: st
     log_path = f"{root.rstrip('/')}/_requests/{run_id}"
     fetch_request_log(spark, url, windows, run_id, **options).write.mode("overwrite").parquet(log_path)
     log = spark.read.parquet(log_path)
-    status = paging.extraction_status(log)
+    read = paging.read_pages(log)
+    status = paging.extraction_status(log, read)
     landed_at = status.select("extract_id", F.col("last_requested_at").alias("landed_at"))
-    records = paging.extraction_records(log).join(landed_at, "extract_id")
+    records = paging.extraction_records(log, read).join(landed_at, "extract_id")
     batches = f"{root.rstrip('/')}/batches"
     land_backfill(records.select("window_start", "extract_id", "record_no", *RAW_FIELDS, "landed_at"), batches)
     failed = sorted(r["extract_id"] for r in status.where("not succeeded").select("extract_id").collect())

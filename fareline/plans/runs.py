@@ -21,9 +21,11 @@ from fareline.plans import (
     batch_reports,
     catalog,
     extraction,
+    forecast,
     gold,
     incremental,
     models,
+    monthly,
     published,
     reports,
     restatements,
@@ -89,15 +91,17 @@ def zone_lookup_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build clean trips, write them by pickup date and return the stored table."""
     path = new_work_dir(spark, "clean_trips")
-    write_partitioned(clean(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    rows = clean(spark, tables_dir)
+    write_partitioned(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def quarantine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build quarantined trips, write them by pickup date, register them, and return the stored table."""
     path = new_work_dir(spark, "quarantine_trips")
-    write_partitioned(silver.quarantine_table(tagged(spark, tables_dir)), path)
-    name = catalog.register_external(spark, "fareline_scratch", "quarantine_trips", path, "pickup_date")
+    rows = silver.quarantine_table(tagged(spark, tables_dir))
+    write_partitioned(rows, path)
+    name = catalog.register_external(spark, "fareline_scratch", "quarantine_trips", path, "pickup_date", rows.schema)
     return spark.table(name)
 
 
@@ -310,6 +314,19 @@ def page_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paging.page_retry_report(api_pages(spark, tables_dir))
 
 
+def extraction_page_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paging.page_timeline(api_pages(spark, tables_dir))
+
+
+def month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paging.month_coverage(api_pages(spark, tables_dir))
+
+
+def monthly_run(spark: SparkSession, tables_dir: str, database: str = "fareline_monthly") -> DataFrame:
+    """Every month of the request log from landing to checked tables, in a fresh folder; one verdict per month."""
+    return monthly.monthly_run(spark, api_pages(spark, tables_dir), read_table(spark, tables_dir, "zone_lookup"), new_work_dir(spark, "monthly"), database)
+
+
 def monthly_backfill(spark: SparkSession, tables_dir: str, first_month=None, last_month=None) -> DataFrame:
     root = new_work_dir(spark, "bronze")
     return extraction.monthly_backfill(spark, api_pages(spark, tables_dir), root, first_month, last_month)
@@ -371,6 +388,13 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, database: str = "f
     return incremental.stored_rows_per_date(spark, out)
 
 
+def gate_history(spark: SparkSession, tables_dir: str, database: str = "fareline_history") -> DataFrame:
+    """Fold the raw batches one run per batch into fresh tables; return what each run's table checks found."""
+    out = new_work_dir(spark, "history")
+    incremental.refresh(spark, raw_trips(spark, tables_dir), read_table(spark, tables_dir, "zone_lookup"), out, database)
+    return incremental.gate_history(spark, out)
+
+
 # Models ------------------------------------------------------------------
 
 
@@ -378,6 +402,10 @@ def tip_pct_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.tip_pct_model(clean(spark, tables_dir))
 
 
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.zone_demand_forecast(clean(spark, tables_dir))
+
+
 def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.trip_duration_model(clean(spark, tables_dir))
 

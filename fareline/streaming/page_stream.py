@@ -66,18 +66,19 @@ def start_page_ingest(
 
     def ingest(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("extract_id").parquet(f"{paths['log']}/epoch={epoch_id}")
-        touched = [r["extract_id"] for r in batch.select("extract_id").distinct().collect()]
-        if not touched:
+        touched = batch.select("extract_id").distinct()
+        if touched.isEmpty():
             return
-        log = _read(spark, paths["log"]).filter(F.col("extract_id").isin(touched)).drop("epoch")
-        status = paging.extraction_status(log)
+        log = _read(spark, paths["log"]).join(touched, "extract_id", "left_semi").drop("epoch")
+        read = paging.read_pages(log)
+        status = paging.extraction_status(log, read)
         (
             status.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("extract_id")
             .parquet(paths["status"])
         )
-        records = paging.extraction_records(log)
+        records = paging.extraction_records(log, read)
         (
             records.hint("rebalance", "extract_id")
             .write.mode("overwrite")

@@ -34,10 +34,10 @@ def row_rules(max_minutes: float = 360, max_mph: float = 80, max_passengers: int
         Rule("null_timestamp", lambda: c("pickup_ts").isNull() | c("dropoff_ts").isNull()),
         Rule("dropoff_before_pickup", lambda: c("dropoff_ts") < c("pickup_ts")),
         Rule("trip_too_long", lambda: c("duration_min") > max_minutes),
-        Rule("negative_amount", lambda: F.least("fare_amount", "total_amount") < 0),
+        Rule("negative_amount", lambda: (c("fare_amount") < 0) | (c("total_amount") < 0)),
         Rule("zero_distance_with_fare", lambda: (c("trip_distance") == 0) & (c("fare_amount") > 0)),
         Rule("impossible_speed", lambda: c("avg_mph") > max_mph),
-        Rule("bad_passenger_count", lambda: ~F.coalesce(c("passenger_count").between(1, max_passengers), F.lit(False))),
+        Rule("bad_passenger_count", lambda: c("passenger_count").isNull() | (c("passenger_count") < 1) | (c("passenger_count") > max_passengers)),
         Rule("missing_pickup_zone", lambda: c("pulocationid").isNull()),
     ]
 

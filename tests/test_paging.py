@@ -115,6 +115,15 @@ CASES = [
     req(60, "g", 0, 2, 200, '{"code": "odd"}', 0),
     # first page short: stops at once
     req(70, "h", 0, 5, 200, body(2), 0),
+    # pages longer than their limit do not end the reading, and count in full towards the cap
+    req(80, "i", 0, 2, 200, body(4), 0),
+    req(81, "i", 2, 2, 200, body(3, 4), 1),
+    req(82, "i", 4, 2, 200, "[]", 2),
+    req(90, "j", 0, 2, 200, body(3), 0, cap=5),
+    req(91, "j", 2, 2, 200, body(3, 3), 1, cap=5),
+    # text behind the array that ends in a bracket too
+    req(100, "k", 0, 3, 200, body(1) + " and more ]", 0),
+    req(110, "l", 0, 3, 200, body(1) + ", []", 0),
 ]
 
 
@@ -143,7 +152,7 @@ def test_payload_rows_and_malformed_count(log):
     rows = paging.payload_rows(log)
     assert rows.filter("request_id = 33").count() == 0
     assert rows.filter("request_id = 3").count() == 3
-    assert paging.malformed_bodies(log).first()["malformed_bodies"] == 2
+    assert paging.malformed_bodies(log).first()["malformed_bodies"] == 4
 
 
 @pytest.mark.parametrize("which", ["small_dir", "medium_dir", "odd_dir"])
