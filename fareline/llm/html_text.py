@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 LEFT_OUT = frozenset(
     "script style noscript template head title nav header footer aside form button select textarea label fieldset dialog menu iframe object svg canvas".split()
 )
-#: Words in a class, id or role that mark such a part of any element.
+#: What such a part of any element is called in a class, id or role, after other words ("site-nav") or before one that says no more ("share-bar").
 LEFT_OUT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|respond|disqus|cookies?|consent|notice|newsletter|popup|modal|"
-    r"promo\w*|sponsor\w*|related|share|sharing|social|sidebar|widget|nav\w*|menu|header|masthead|footer|search|complementary|contentinfo)(?:$|[\s_-]|\d)",
+    r"promo\w*|sponsor\w*|related|share|sharing|social|sidebar|widget|nav\w*|menu|header|masthead|footer|search|complementary|contentinfo)"
+    r"(?:[_-]?(?:\d+|area|bar|block|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|main|modal|notice|outer|posts?|right|section|slot|thread|top|unit|wrap|wrapper))*(?:$|\s)",
     re.I,
 )
 #: Elements without an end tag.
@@ -26,24 +28,33 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark meter q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 MAIN = frozenset(("article", "main"))
+#: From this many items on, a list of links is a menu.
+MENU_ITEMS = 3
+
+
+_Line = tuple[str, int, bool, bool, bool]
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page as ``[text, tags, in_main, left_out]``; a line ends wherever a block element starts or ends."""
+    """Collects the lines of a page as ``text, tags, in_main, linked, listed``; a line ends wherever a block element starts or ends.
+
+    ``tags`` counts those of the line, its block's own included; ``linked`` is true for a line of nothing but links, ``listed`` in an item of a list.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[_Line] = []
         self._text: list[str] = []
         self._tags = 0
+        self._plain = False
         self._open: list[tuple[str, bool, bool]] = []
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, bool(self._open) and self._open[-1][2]))
-        if text or self._tags > 50:
-            self._tags = 0
+            listed = any(tag == "li" for tag, *_ in self._open)
+            self.lines.append((text, self._tags, bool(self._open) and self._open[-1][2], not self._plain, listed))
+        self._tags, self._plain = 0, False
         self._text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -76,6 +87,7 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self._open and self._open[-1][1]):
             self._text.append(data)
+            self._plain |= bool(data.strip()) and not any(tag == "a" for tag, *_ in self._open)
 
     def close(self) -> None:
         super().close()
@@ -102,24 +114,38 @@ def dense_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return near >= min(threshold, near.max())
 
 
+def _without_menus(lines: list[_Line]) -> list[_Line]:
+    """Leave out lists of links: ``MENU_ITEMS`` or more items in a row that are links and nothing else."""
+    kept = []
+    for of_links, group in groupby(lines, key=lambda line: line[3] and line[4]):
+        group = list(group)
+        if not of_links or len(group) < MENU_ITEMS:
+            kept += group
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by one space; empty if there is none.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    reader comments go by their element or by a telling class, id or role. What
-    an ``article`` or ``main`` element holds besides is kept whole. Pages
-    without one keep the region of lines with much text per tag, from the first
-    such line to the last.
+    reader comments go by their element or by a telling class, id or role, and
+    lists of links by their content. Of the lines left, those with much text per
+    tag form the content. Where ``article`` and ``main`` elements hold most of it,
+    they are the content region and are kept whole, short lines too. Otherwise
+    the region reaches from the first such line to the last.
     """
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    lines = [text for text, _, main in parser.lines if main]
-    if not lines and parser.lines:
-        ratios = np.array([len(text) / max(1, tags) for text, tags, _ in parser.lines])
-        dense = np.flatnonzero(dense_lines(ratios))
-        lines = [text for text, _, _ in parser.lines[dense[0] : dense[-1] + 1]]
-    return " ".join(lines)
+    lines = _without_menus(parser.lines)
+    if not lines:
+        return ""
+    dense = np.flatnonzero(dense_lines(np.array([len(text) / max(1, tags) for text, tags, *_ in lines])))
+    marked = sum(len(lines[i][0]) for i in dense if lines[i][2])
+    if 2 * marked >= sum(len(lines[i][0]) for i in dense):
+        return " ".join(text for text, _, in_main, *_ in lines if in_main)
+    ends = [i for i in dense if not lines[i][3]] or dense  # smoothing also lifts links beside the content
+    return " ".join(text for text, *_ in lines[ends[0] : ends[-1] + 1])
 
 
 def extract(html: Column) -> Column:

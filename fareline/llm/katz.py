@@ -229,6 +229,19 @@ def _count_pairs(words: Words) -> Callable[[pa.Table], pa.Table]:
     return count
 
 
+def after_words(totals: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For known words: what discounted pair counts are divided by, and the weight of words that did not follow.
+
+    ``totals`` are the words' counts, ``freed`` what discounting took from their
+    pairs, and ``covered`` the probability that the words seen after them have by themselves. The
+    freed mass is shared by the rest, so all continuations sum to one. A word
+    whose pairs are all too frequent for a discount counts one more, unseen pair.
+    """
+    reserved = np.where(freed > 0, freed, 1.0)
+    among = np.where(freed > 0, totals, totals + 1.0)
+    return among, reserved / among / np.maximum(1 - covered, 1e-12)
+
+
 def _score(words: Words, pairs_seen: Discounts, n_parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     factors = pairs_seen.factors()
 
@@ -244,11 +257,10 @@ def _score(words: Words, pairs_seen: Discounts, n_parts: int) -> Callable[[pa.Ta
             place = np.searchsorted(pairs.numbers, heads)
             covered[place] += chance
             freed[place] += sum((1 - factors[r]) * r * n for r, n in enumerate(seen, 1))
-        # Freed mass over the mass of words that need it: the distribution after any word sums to one.
         known = pairs.counts > 0
-        weight = np.where(known & (freed > 0), freed / np.maximum(pairs.counts, 1) / np.maximum(1 - covered, 1e-12), 1.0)
-        backed_off = weight[pairs.previous] * words.probability(pairs.counts[pairs.word])
-        direct = pairs_seen.of(counts) / np.maximum(pairs.counts[pairs.previous], 1)
+        among, weight = after_words(pairs.counts, freed, covered)
+        backed_off = np.where(known, weight, 1.0)[pairs.previous] * words.probability(pairs.counts[pairs.word])
+        direct = pairs_seen.of(counts) / among[pairs.previous]
         log_pair = np.log10(np.where(counts > 0, direct, backed_off))
         base = np.log10((pairs.counts + 0.1) / (words.tokens + 0.1 * (words.distinct + 1)))
         starts = np.cumsum(pairs.sizes) - pairs.sizes

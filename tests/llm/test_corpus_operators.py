@@ -172,6 +172,11 @@ def test_main_text_of_pages():
     assert html_text.main_text(page) == "Fish & chips First part. Second part."
     loose = "<div><a>a</a><a>b</a></div><p>" + "Long text without an article. " * 5 + "<p>" + "More of it. " * 9 + "<ul><li><a>x</a><li><a>y</a></ul>"
     assert html_text.main_text(loose).startswith("Long text") and html_text.main_text(loose).endswith("More of it.")
+    body = "<p>" + "The body of this page stands in a plain division. " * 4
+    teaser = f"<article><p>Read this too</article><div class=text>{body}{body}</div>"
+    assert html_text.main_text(teaser).count("plain division") == 8
+    named = f'<article>{body}<p class="share-price">Up 3 %<p class="search-results">Found it<div class="share-bar">Tweet</div><ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul><ul><li>See <a>this</a></ul></article>'
+    assert html_text.main_text(named).endswith("division. Up 3 % Found it See this")
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
 
 
@@ -310,8 +315,49 @@ def test_text_scores_are_probabilities(spark, monkeypatch):
     assert sum(10 ** whole[1000 + i].score for i in range(len(probes))) + 10 ** whole[2000].score < 1
 
 
-def test_text_scores_sum_to_one_after_every_word():
+def test_word_probabilities_sum_to_one():
     seen = katz.Discounts((0, 30, 12, 7, 4, 3, 2))
     counts = np.array([1] * 30 + [2] * 12 + [3] * 7 + [4] * 4 + [5] * 3 + [6, 6, 50])
     model = katz.Words(int(counts.sum()), len(counts), seen)
     assert model.probability(counts).sum() + model.probability(np.zeros(1, int))[0] == pytest.approx(1)
+
+
+def test_continuations_of_every_word_sum_to_one(spark):
+    r = random.Random(12)
+    names = [f"w{i}" for i in range(12)]
+    # After "often" only frequent pairs are seen, so nothing is discounted there.
+    texts = ["often w0", "often w1"] * 9 + [" ".join(r.choices(names, k=r.randint(1, 9))) for _ in range(40)]
+    vocabulary = [*names, "often", "never-seen"]
+    # P(h w) / P(u w) = P(w | h) / P(w) * P(h | start) / P(u | start), u unknown: after it, words go by themselves.
+    probes = [f"{h} {w}" for h in vocabulary for w in vocabulary] + vocabulary
+    docs = spark.createDataFrame(list(enumerate([*texts, *probes])), "doc_id long, text string")
+    found = {x.doc_id: 10**x.score for x in katz.score_texts(docs, F.col("doc_id") < len(texts)).collect()}
+    chance = {text: found[len(texts) + i] for i, text in enumerate(probes)}
+    counts = collections.Counter(w for t in texts for w in [*t.split(), ""])
+    seen = katz.Discounts(tuple(sum(c == n for c in counts.values()) if n else 0 for n in range(katz.DISCOUNTED + 2)))
+    alone = dict(zip([*vocabulary, ""], katz.Words(sum(counts.values()), len(counts), seen).probability(np.array([counts[w] for w in [*vocabulary, ""]])), strict=True))
+    starts = {u: chance[u] for u in vocabulary}
+    for h in [*names, "often"]:
+        # The end is a continuation too: P(h) = P(h | start) * P(end | h).
+        ratios = {w: chance[f"{h} {w}"] / chance[f"never-seen {w}"] * alone[w] for w in vocabulary}
+        ratios[""] = starts[h] / starts["never-seen"] * alone[""]
+        # All are too large by P(h | start) / P(u | start), which the unknown word after the start gives away.
+        start = chance_after_start(texts, h, counts, seen)
+        assert sum(ratios.values()) == pytest.approx(start), h
+
+
+def chance_after_start(texts, word, counts, seen):
+    """P(word | start) / P(unknown | start), from plain counts of first words."""
+    first = collections.Counter(t.split()[0] for t in texts)
+    pairs = collections.Counter(p for t in texts for p in zip(["", *t.split()], [*t.split(), ""]))
+    factors = katz.Discounts(tuple(sum(c == n for c in pairs.values()) if n else 0 for n in range(katz.DISCOUNTED + 2)))
+    words = katz.Words(sum(counts.values()), len(counts), seen)
+    covered = words.probability(np.array([counts[w] for w in first])).sum()
+    kept = {w: float(factors.of(np.array([n]))[0]) for w, n in first.items()}
+    freed = len(texts) - sum(kept.values())
+    among, weight = katz.after_words(np.array([len(texts)]), np.array([freed]), np.array([covered]))
+
+    def after_start(w):
+        return kept[w] / among[0] if w in first else weight[0] * words.probability(np.array([counts[w]]))[0]
+
+    return after_start(word) / after_start("never-seen")
