@@ -9,6 +9,9 @@ from pyspark.sql.window import Window
 from fareline.llm.text import let
 from fareline.session import stage
 
+#: Rows that a task sorts when the mixture is written, about.
+SLICE_ROWS = 100_000
+
 
 def uniform(*parts: Column | int | str) -> Column:
     """A number in [0, 1) that depends on nothing but its arguments, so reruns agree."""
@@ -209,7 +212,12 @@ def mix(
     )
 
 
-def mixed_rows(docs: DataFrame, size: Column, **options) -> DataFrame:
-    """The mixture itself: the rows of ``docs``, repeated as often as :func:`mix` takes them, shuffled within shards."""
-    copies = mix(docs, size, **options).select("row", F.explode("places").alias("place"))
-    return copies.repartition("place.shard").sortWithinPartitions("place.shard", "place.position").select("row.*")
+def mixed_rows(docs: DataFrame, size: Column, levels: int = 4, **options) -> DataFrame:
+    """The mixture itself: the rows of ``docs``, repeated as often as :func:`mix` takes them, shuffled within shards.
+
+    A shard is sorted in slices of its positions, one task each, whose number follows that of the documents.
+    """
+    slices = docs.count() // (SLICE_ROWS << levels) + 1
+    copies = mix(docs, size, levels=levels, **options).select("row", F.explode("places").alias("place"))
+    part = F.floor(F.col("place.position") * slices)
+    return copies.repartition("place.shard", part).sortWithinPartitions("place.shard", "place.position").select("row.*")
