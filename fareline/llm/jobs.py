@@ -40,9 +40,11 @@ def vocabulary() -> pieces.Vocabulary:
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document as piece ids of the vocabulary."""
-    docs = read(spark, tables_dir, "documents", "doc_id", "text")
-    return pieces.encode(docs, vocabulary()).withColumn("n_pieces", F.size("pieces"))
+    """Every document as piece ids of the vocabulary, and a digest of the text that they decode to."""
+    known = vocabulary()
+    encoded = pieces.encode(read(spark, tables_dir, "documents", "doc_id", "text"), known)
+    restored = F.encode(pieces.decode(F.col("pieces"), known), "UTF-8")
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.sha2(restored, 256).alias("decoded_sha256"))
 
 
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,15 @@ from fareline.llm.text import let
 from fareline.session import stage
 
 SPACE = "▁"
+#: Stands for a "▁" that the text itself holds; a space, no longer needed for spaces, stands for this character.
+OWN_MARK = "\uffff"
+#: In valid texts this never occurs, so it can hold a place while characters are exchanged.
+_PLACEHOLDER = "\ud800"
+#: The longest word that is cut as a whole. A longer run of characters, such as encoded data, is cut in parts of this length.
+LONGEST_WORD = 128
+_RUN = f"{{1,{LONGEST_WORD}}}"
 #: What the lattice is built for: a word with the spaces before it, spaces at the end, or line ends. No piece spans two of them.
-UNIT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
+UNIT = re.compile(rf"{SPACE}{{0,{LONGEST_WORD}}}[^{SPACE}\n]{_RUN}|{SPACE}{_RUN}|\n{_RUN}")
 #: Bytes of ids and texts from which a block of documents is closed.
 BLOCK_BYTES = 4 << 20
 #: Distinct words that a task cuts into pieces; each has a dozen edges or more.
@@ -57,15 +64,26 @@ class Vocabulary:
         columns = {"piece": pa.array(self.pieces, pa.string()), "piece_id": pa.array(ids, pa.int32()), "score": pa.array(scores, pa.float64())}
         return spark.createDataFrame(pa.table(columns))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``ids`` were made from."""
-        named = {i: piece.encode() for piece, (i, _) in self.pieces.items()} | {i: bytes([n]) for n, i in enumerate(self.byte_ids)}
-        return b"".join(named[i] for i in ids).decode().replace(SPACE, " ")[1:]
+    def bytes_of_ids(self) -> dict[int, bytes]:
+        """What every piece id stands for."""
+        return {i: piece.encode() for piece, (i, _) in self.pieces.items()} | {i: bytes([n]) for n, i in enumerate(self.byte_ids)}
 
 
 def units(text: str) -> list[str]:
     """The units of a text after SentencePiece's marking of spaces, a space put in front; an empty text has none."""
-    return UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else []
+    marked = text.replace(SPACE, _PLACEHOLDER).replace(" ", SPACE).replace(OWN_MARK, " ").replace(_PLACEHOLDER, OWN_MARK)
+    return UNIT.findall(SPACE + marked) if text else []
+
+
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The texts that :func:`encode` made the piece ids from, character by character; null and empty arrays give empty texts."""
+    named = vocabulary.bytes_of_ids()
+
+    def restore(column: pa.Array) -> pa.Array:
+        marked = (b"".join(map(named.__getitem__, row.as_py() or ())).decode()[1:] for row in column)
+        return pa.array([m.replace(OWN_MARK, _PLACEHOLDER).replace(" ", OWN_MARK).replace(SPACE, " ").replace(_PLACEHOLDER, SPACE) for m in marked], pa.string())
+
+    return F.arrow_udf(restore, "string")(ids)
 
 
 def best_cuts(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -112,7 +130,7 @@ def best_cuts(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``pieces``, the piece ids of every text; :meth:`Vocabulary.decode` restores the text exactly.
+    """``id_col`` and ``pieces``, the piece ids of every text; :func:`decode` restores the text exactly.
 
     Each distinct word of the corpus is solved once (:func:`best_cuts`). Every
     task packs its documents into compressed blocks and lists each block's

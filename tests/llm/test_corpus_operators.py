@@ -272,13 +272,15 @@ def test_mixture_meets_its_targets(spark, nothing):
 def test_pieces_restore_texts_and_are_most_probable(docs, rows, nothing):
     scores = {"▁": -3.0, "▁a": -2.0, "a": -4.0, "b": -3.5, "▁b": -3.6, "▁b▁": -9.0, "C": -6.0, "d": -5.0, ".": -2.5, "d.": -7.5, "x": -5.0, "xx": -9.0, "xxx": -14.0}
     vocabulary = pieces.Vocabulary({p: (i + 256, s) for i, (p, s) in enumerate(scores.items())}, tuple(range(256)))
-    small = docs.where("length(text) < 1000 or text is null")
-    texts = {i: t or "" for i, t, *_ in rows if len(t or "") < 1000}
-    found = {r.doc_id: r.pieces for r in pieces.encode(small, vocabulary).collect()}
+    odd = {1001: "a▁b \uffff ▁", 1002: "xb" * 500_000, 1003: " " * 1000 + "a" + "\n" * 1000, 1004: "only once"}
+    texts = {i: t or "" for i, t, *_ in rows} | odd
+    every = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(list(odd.items()), "doc_id long, text string"))
+    encoded = pieces.encode(every, vocabulary).withColumn("restored", pieces.decode(F.col("pieces"), vocabulary)).collect()
+    assert {r.doc_id: r.restored for r in encoded} == texts
+    found = {r.doc_id: r.pieces for r in encoded}
     by_id = {i: s for i, s in vocabulary.pieces.values()}
     assert found.keys() == texts.keys()
     for i, ids in found.items():
-        assert (vocabulary.decode(ids) if ids else "") == texts[i]
         best = 0.0
         for unit in pieces.units(texts[i]) if texts[i] else []:
             reach = [0.0]
