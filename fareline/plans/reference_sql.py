@@ -321,6 +321,16 @@ SELECT pickup_date, rule, count(*) AS rows FROM (
 ) GROUP BY pickup_date, rule
 """)
 
+REFUNDED_TRIPS_SQL = with_steps("""
+SELECT r.vendorid, r.pickup_ts, r.dropoff_ts, r.pulocationid, r.dolocationid, r.trip_distance, r.total_amount,
+  CASE WHEN t.reject_reason IS NULL THEN 'none' WHEN t.reject_reason = '' THEN 'clean' ELSE 'quarantined' END AS cancelled
+FROM tagged r LEFT JOIN tagged t ON t.total_amount = -r.total_amount
+  AND t.vendorid IS NOT DISTINCT FROM r.vendorid AND t.pickup_ts IS NOT DISTINCT FROM r.pickup_ts
+  AND t.dropoff_ts IS NOT DISTINCT FROM r.dropoff_ts AND t.pulocationid IS NOT DISTINCT FROM r.pulocationid
+  AND t.dolocationid IS NOT DISTINCT FROM r.dolocationid AND t.trip_distance IS NOT DISTINCT FROM r.trip_distance
+WHERE r.total_amount < 0
+""")
+
 UNMATCHED_ZONE_IDS_SQL = with_steps("""
 SELECT role, zone_id, count(*) AS trips FROM (
   SELECT 'pickup' AS role, pulocationid AS zone_id FROM clean

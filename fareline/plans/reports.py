@@ -16,7 +16,9 @@ from fareline.functions.rules import rule_array
 from fareline.operators.chains import chain_totals
 from fareline.operators.metrics import approx_quantiles
 from fareline.operators.quality import rule_counts_by, table_checks
+from fareline.operators.routes import shortest_totals
 from fareline.operators.sweep import overlaps_per_hour
+from fareline.session import stage
 
 
 def od_zone_flows(clean: DataFrame) -> DataFrame:
@@ -216,3 +218,30 @@ def zone_chain_earnings(clean: DataFrame, follow_on: float = 0.9) -> DataFrame:
         "pulocationid", F.col("moves").alias("trips"), F.col("chain_total_amount").alias("chain_revenue"),
         F.col("chain_duration_min").alias("chain_min"), per_min.alias("revenue_per_min"),
     )
+
+
+def zone_travel_times(clean: DataFrame, min_trips: int = 20) -> DataFrame:
+    """Minutes between any two zones that trips link, directly or by way of others.
+
+    A leg between two zones takes the median minutes of its trips and needs
+    ``min_trips`` of them. ``travel_min`` is the quickest chain of legs, ``direct_min`` the leg itself, if there is one.
+    """
+    pairs = zone_pair_duration_spread(clean, [50]).where((F.col("trips") >= min_trips) & (F.col("pulocationid") != F.col("dolocationid")))
+    legs = stage(pairs.select(F.col("pulocationid").alias("from_zone"), F.col("dolocationid").alias("to_zone"), F.col("q50").alias("direct_min")), "legs")
+    quickest = shortest_totals(legs, "from_zone", "to_zone", "direct_min").withColumnRenamed("direct_min", "travel_min")
+    return quickest.join(legs, ["from_zone", "to_zone"], "left")
+
+
+def refunded_trips(tagged: DataFrame) -> DataFrame:
+    """Every refund, and whether the trip that it cancels still counts as revenue.
+
+    A refund repeats its trip with the total's sign reversed. Since both are
+    deduplicated, grouping by the amount without its sign brings at most these two together.
+    """
+    trip = ["vendorid", "pickup_ts", "dropoff_ts", "pulocationid", "dolocationid", "trip_distance"]
+    total = F.col("total_amount")
+    pairs = tagged.groupBy(*trip, F.abs(total).alias("amount")).agg(
+        F.count_if(total < 0).alias("refunds"), F.max(F.when(total > 0, F.col("reject_reason"))).alias("reason")
+    )
+    cancelled = F.when(F.col("reason").isNull(), "none").when(F.col("reason") == "", "clean").otherwise("quarantined")
+    return pairs.where("refunds > 0").select(*trip, (-F.col("amount")).alias("total_amount"), cancelled.alias("cancelled"))

@@ -6,6 +6,8 @@ write them under a fresh folder inside the shared folder (``spark.checkpoint.dir
 and return what a reader of the published tables sees.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ from fareline.sources import raw_batches
 from fareline.sources.tables import read_table, write_partitioned
 from fareline.sources.zones import scan_zone_lookup as _scan_zone_lookup
 from fareline.sources.zones import zone_lookup_problems
+from fareline.streaming import follow_pages
+
+log = logging.getLogger(__name__)
 
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,6 +245,14 @@ def zone_chain_earnings(spark: SparkSession, tables_dir: str, follow_on: float =
     return reports.zone_chain_earnings(clean(spark, tables_dir), follow_on)
 
 
+def zone_travel_times(spark: SparkSession, tables_dir: str, min_trips: int = 20) -> DataFrame:
+    return reports.zone_travel_times(clean(spark, tables_dir), min_trips)
+
+
+def refunded_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.refunded_trips(tagged(spark, tables_dir))
+
+
 # Raw batches -------------------------------------------------------------
 
 
@@ -273,6 +286,14 @@ def assign_trip_ids(spark: SparkSession, tables_dir: str, verify: bool = True) -
     return ids
 
 
+def record_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every landed record; raises if two trips share an id."""
+    typed = type_trips(raw_trips(spark, tables_dir), keep=["batch_id", "landed_at"])
+    found = stage(lineage.record_outcomes(typed), "lineage")
+    lineage.verify_unique_ids(found.where("outcome in ('clean', 'quarantined')"))
+    return found
+
+
 def month_window(spark: SparkSession, tables_dir: str, month: str = "2023-02-01") -> DataFrame:
     return conform_month_window(silver.typed_trips(raw_trips(spark, tables_dir)), month)
 
@@ -322,6 +343,27 @@ def month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paging.month_coverage(api_pages(spark, tables_dir))
 
 
+def follow_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read every extraction page by page as a stream, the request log answering for the API; records per page.
+
+    Extractions that fail are logged with the page that had no valid answer.
+    """
+    pages = api_pages(spark, tables_dir)
+    root = new_work_dir(spark, "followed")
+    shape = {"window_start": "max", "window_end": "max", "page_limit": "min", "max_rows": "max"}
+    announced = pages.groupBy("extract_id").agg(*(getattr(F, how)(c).alias(c) for c, how in shape.items()))
+    follow_pages.announce(announced, root)
+    query = follow_pages.follow_pages(spark, follow_pages.logged_answers(pages), root)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    failed = follow_pages.failed_pages(spark, root)
+    if count := failed.count():
+        log.warning("%d extractions failed, such as %s", count, [(r.extract_id, r.page_offset) for r in failed.limit(5).collect()])
+    return follow_pages.delivered_pages(spark, root)
+
+
 def monthly_run(spark: SparkSession, tables_dir: str, database: str = "fareline_monthly") -> DataFrame:
     """Every month of the request log from landing to checked tables, in a fresh folder; one verdict per month."""
     return monthly.monthly_run(spark, api_pages(spark, tables_dir), read_table(spark, tables_dir, "zone_lookup"), new_work_dir(spark, "monthly"), database)

@@ -35,6 +35,7 @@ CASES = {
     "reject_reason_pairs": (runs.reject_reason_pairs, R.REJECT_REASON_PAIRS_SQL),
     "quarantine_by_date": (runs.quarantine_by_date, R.QUARANTINE_BY_DATE_SQL),
     "monthly_table_checks": (runs.monthly_table_checks, R.MONTHLY_TABLE_CHECKS_SQL),
+    "refunded_trips": (runs.refunded_trips, R.REFUNDED_TRIPS_SQL),
     "unmatched_zone_ids": (runs.unmatched_zone_ids, R.UNMATCHED_ZONE_IDS_SQL),
     "top_revenue_zones": (runs.top_revenue_zones, R.TOP_REVENUE_ZONES_SQL),
     "speed_profile": (runs.speed_profile, R.SPEED_PROFILE_SQL),
