@@ -244,3 +244,27 @@ def month_coverage(pages: DataFrame) -> DataFrame:
         F.when(end > start, F.round(100 * (covered - start) / (end - start), 1)).alias("covered_pct"),
         (168 - F.coalesce("slots", F.lit(0))).cast("int").alias("slots_missing"),
     )
+
+
+def field_changes(pages: DataFrame) -> DataFrame:
+    """Per month window and field, how many delivered records hold the field, and whether it appeared or vanished.
+
+    Fields are the 19 expected ones and every other key of the records, as
+    written. A key with a null value is held; one that a record repeats counts
+    once. Columns: window_start, field, expected, records, present, change.
+    """
+    plan = extraction_pages(read_pages(pages)).where("take > 0").select("extract_id", "page_offset", "window_start", F.col("take").cast("int").alias("take"))
+    answers = plan.join(latest_answers(pages).select("extract_id", "page_offset", "answer_id"), ["extract_id", "page_offset"])
+    bodies = answers.join(pages.select(F.col("request_id").alias("answer_id"), "body"), "answer_id")
+    keys = F.transform(F.from_json("body", "array<string>"), lambda record: F.array_distinct(F.json_object_keys(record)))
+    held = bodies.select("window_start", F.explode(F.slice(keys, F.lit(1), "take")).alias("keys")).select("window_start", F.explode("keys").alias("field"))
+    present = held.groupBy("field", "window_start").agg(F.count("*").alias("present"))
+    # One entry for each window there is: a few a year.
+    windows = stage(plan.groupBy("window_start").agg(F.sum("take").alias("records")), "windows")
+    every = windows.agg(F.collect_list(F.struct("window_start", "records"))).scalar()
+    expected = pages.sparkSession.createDataFrame([(f,) for f in RAW_FIELDS], "field string")
+    fields = expected.union(present.select("field")).distinct()
+    grid = fields.select("field", F.inline(every)).join(present, ["field", "window_start"], "left").fillna(0, "present")
+    before = F.lag("present").over(Window.partitionBy("field").orderBy("window_start"))
+    change = F.when((before == 0) & (F.col("present") > 0), "appeared").when((before > 0) & (F.col("present") == 0), "vanished").otherwise("none")
+    return grid.select("window_start", "field", F.col("field").isin(RAW_FIELDS).alias("expected"), "records", "present", change.alias("change"))

@@ -245,3 +245,24 @@ def refunded_trips(tagged: DataFrame) -> DataFrame:
     )
     cancelled = F.when(F.col("reason").isNull(), "none").when(F.col("reason") == "", "clean").otherwise("quarantined")
     return pairs.where("refunds > 0").select(*trip, (-F.col("amount")).alias("total_amount"), cancelled.alias("cancelled"))
+
+
+def shareable_trips(clean: DataFrame, max_gap_min: float = 5) -> DataFrame:
+    """Per pickup and dropoff zone, the most pairs of trips that could have shared a cab, and the share of trips saved.
+
+    Two trips can share if they start at most ``max_gap_min`` minutes apart. Where each
+    start follows the one before within that time, neighbours can pair up, so
+    such a series of n trips gives n / 2 pairs, rounded down, and no choice of
+    pairs gives more. Trips that start at the same moment are counted first; a
+    route has no more rows to order than moments at which trips start.
+    """
+    route = ["pulocationid", "dolocationid"]
+    starts = clean.where("pulocationid is not null and dolocationid is not null").groupBy(*route, "pickup_ts").agg(F.count("*").alias("n"))
+    order = Window.partitionBy(*route).orderBy("pickup_ts")
+    at = F.unix_micros("pickup_ts")
+    apart = F.coalesce(at - F.lag(at).over(order) > F.lit(max_gap_min) * 60_000_000, F.lit(True))
+    series = starts.withColumn("apart", apart.cast("int")).withColumn("series", F.sum("apart").over(order)).groupBy(*route, "series").agg(F.sum("n").alias("n"))
+    pairs = series.groupBy(*route).agg(F.sum("n").alias("trips"), F.sum(F.floor(F.col("n") / 2)).alias("shared_pairs"))
+    # Whole numbers in decimals, so that halves are exact.
+    saved = F.round(F.lit(100) * F.col("shared_pairs").cast("decimal(18,0)") / F.col("trips").cast("decimal(18,0)"), 1)
+    return pairs.select(*route, "trips", "shared_pairs", saved.cast("double").alias("pct_saved"))

@@ -249,6 +249,10 @@ def zone_travel_times(spark: SparkSession, tables_dir: str, min_trips: int = 20)
     return reports.zone_travel_times(clean(spark, tables_dir), min_trips)
 
 
+def shareable_trips(spark: SparkSession, tables_dir: str, max_gap_min: float = 5) -> DataFrame:
+    return reports.shareable_trips(clean(spark, tables_dir), max_gap_min)
+
+
 def refunded_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.refunded_trips(tagged(spark, tables_dir))
 
@@ -343,6 +347,10 @@ def month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paging.month_coverage(api_pages(spark, tables_dir))
 
 
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paging.field_changes(api_pages(spark, tables_dir))
+
+
 def follow_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read every extraction page by page as a stream, the request log answering for the API; records per page.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.operators.conform import type_trips
 from fareline.operators.lineage import record_outcomes
 from fareline.operators.routes import shortest_totals
-from fareline.plans import reports, runs
+from fareline.plans import reports, runs, silver
 from fareline.schemas import RAW_FIELDS
 
 from .test_fleet_reports import trip
@@ -60,3 +60,15 @@ def test_travel_times_need_enough_trips(spark):
     trips = [(1, 2, 10.0), (1, 2, 30.0), (2, 3, 5.0), (2, 3, 5.0), (1, 3, 40.0), (1, 3, 41.0), (3, 1, 1.0), (2, 2, 1.0), (2, 2, 1.0), (None, 3, 1.0), (None, 3, 1.0)]
     found = reports.zone_travel_times(spark.createDataFrame(trips, "pulocationid int, dolocationid int, duration_min double"), min_trips=2)
     assert sorted(map(tuple, found.collect())) == [(1, 2, 10.0, 10.0), (1, 3, 15.0, 40.0), (2, 3, 5.0, 5.0)]
+
+
+def test_refunds_find_the_trip_they_cancel(spark):
+    # Made-up trips at hours 1 to 5: a refund of a clean trip, of one without passengers, of another amount, and of nothing.
+    rows = [
+        trip("b1", 1, "10"), trip("b2", 1, "-10"), trip("b3", 1, "-10"), trip("b1", 2, "7", "0"), trip("b1", 2, "-7"),
+        trip("b1", 3, "7"), trip("b1", 3, "-8"), trip("b1", 4, "-3"), trip("b1", 5, "0"), trip("b1", 5, None), trip("b1", 5, "NaN"),
+    ]
+    found = reports.refunded_trips(silver.tagged_trips(spark.createDataFrame(rows, RAW)))
+    assert sorted((r.pickup_ts.hour, r.total_amount, r.cancelled) for r in found.collect()) == [
+        (1, -10.0, "clean"), (2, -7.0, "quarantined"), (3, -8.0, "none"), (4, -3.0, "none"),
+    ]
