@@ -1,6 +1,7 @@
 """Typing, deduplication, derived fields and row rules on rows built here, odd ones included."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -150,3 +151,10 @@ def test_number_texts(spark):
     assert got == NUMBER_TEXTS
     nan = spark.createDataFrame([("NaN",), (" nan ",)], "s string").select(parse_double("s").alias("v")).collect()
     assert all(r["v"] != r["v"] for r in nan)
+
+
+def test_typing_stays_small_enough_to_be_compiled(spark, capsys):
+    # The JVM leaves generated methods of more than 8000 bytes to its interpreter.
+    type_trips(spark.createDataFrame([raw_row()], raw_schema())).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
