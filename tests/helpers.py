@@ -24,3 +24,15 @@ def assert_same_rows(spark_df, duck_rows):
         only_a = [r for r in a if r not in set(b)][:3]
         only_b = [r for r in b if r not in set(a)][:3]
         raise AssertionError(f"differ: spark-only {only_a} duck-only {only_b}")
+
+
+def counted(df):
+    """``df``, and an accumulator of the rows that were computed from it."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), seen
