@@ -85,7 +85,7 @@ def tip_model_frame(clean: DataFrame) -> DataFrame:
 
 def tip_pct_model(clean: DataFrame) -> DataFrame:
     """Fit on the training trips; score the held-out trips: actual and predicted tip percentage."""
-    data = tip_model_frame(clean)
+    data = stage(tip_model_frame(clean), "tip-model-input")
     pipeline = _pipeline(["pu_zone_id", "hour", "day_of_week"], [*DISTANCE_FEATURES, "airport"], "tip_pct", "predicted_tip_pct")
     model = pipeline.fit(data.filter(~F.col("held_out"))).bestModel
     scored = model.transform(data.filter(F.col("held_out")))

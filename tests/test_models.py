@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from fareline.plans import models, runs
 
+from .helpers import counted
+
 
 def made_up_trips(spark, n=4000):
     # Trips made up for the test: airport trips tip 10%, others 20%, long trips take longer.
@@ -68,3 +70,10 @@ def test_holdout_split_is_stable(spark, small_dir):
     assert sorted(a) == sorted(b)
     share = sum(1 for r in a if r["held_out"]) / len(a)
     assert 0.1 < share < 0.3
+
+
+def test_models_compute_their_trips_once(spark):
+    for model in (models.tip_pct_model, models.trip_duration_model):
+        clean, seen = counted(made_up_trips(spark, 1000))
+        assert model(clean).count() > 0
+        assert seen.value == 1000
