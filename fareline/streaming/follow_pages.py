@@ -96,7 +96,13 @@ def api_answers(url: str, at_once: int, attempts: int = 3, timeout: float = 30,
 def logged_answers(pages: DataFrame) -> Answers:
     """Answers from a log of API requests, where a page's latest successful request counts."""
     read = paging.read_pages(pages).select("extract_id", "page_offset", "records")
-    return lambda requests: requests.join(read, ["extract_id", "page_offset"], "left")
+
+    def answers(requests: DataFrame) -> DataFrame:
+        # Extractions advance side by side, so they ask for few different offsets; other pages need not be shuffled.
+        offsets = [r.page_offset for r in requests.select("page_offset").distinct().collect()]
+        return requests.join(read.where(F.col("page_offset").isin(offsets)), ["extract_id", "page_offset"], "left")
+
+    return answers
 
 
 def follow_pages(spark: SparkSession, answers: Answers, root: str) -> StreamingQuery:

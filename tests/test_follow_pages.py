@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +96,9 @@ def test_followed_log_matches_its_replay(spark, odd_dir):
 def test_logged_answers_keep_requests_without_answer(spark, odd_dir):
     answers = logged_answers(runs.api_pages(spark, odd_dir))
     assert answers(spark.createDataFrame([("none", 0)], "extract_id string, page_offset long")).collect()[0].records is None
+
+
+def test_logged_answers_read_only_the_offsets_asked_for(spark, odd_dir, capsys):
+    answers = logged_answers(runs.api_pages(spark, odd_dir))
+    answers(spark.createDataFrame([("a", 0), ("b", 100)], "extract_id string, page_offset long")).explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(page_offset, \[(0,100|100,0)\]\)", capsys.readouterr().out)
