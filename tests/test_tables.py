@@ -31,6 +31,14 @@ def test_landing_round_trip_keeps_every_row(spark, odd_dir):
     assert again.filter(F.col("batch_id") != one).count() == raw.filter(F.col("batch_id") != one).count()
 
 
+def test_landed_files_are_compressed(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/raw_trips.parquet")
+    root = new_work_dir(spark, "landing-size")
+    raw_batches.land_batches(raw, root)
+    landed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).agg(F.sum("length")).first()[0]
+    assert landed < raw.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] / 3
+
+
 def test_partition_overwrite_replaces_only_present_dates(spark):
     path = new_work_dir(spark, "dates-test")
     first = spark.createDataFrame([(1, "2023-01-01"), (2, "2023-01-02"), (3, None)], "x int, d string")
