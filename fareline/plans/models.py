@@ -4,7 +4,7 @@ Both are Spark ML pipelines (categorical columns one-hot encoded, then a
 regularised linear regression fitted with distributed aggregation). Trips are
 split into training and held-out sets by a hash of the deduplication key,
 so the split is the same on every run and independent of partitioning.
-Fitting reads the trips many times, so the model inputs are staged first.
+Fitting reads the trips many times, so the model inputs are persisted.
 """
 
 from pyspark.ml import Pipeline
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from fareline.functions.derive import null_aware_hash
 from fareline.plans.gold import card_fares
 from fareline.schemas import DEDUPE_KEY
-from fareline.session import stage
 
 HOLDOUT_PERCENT = 20
 # Duration and tip follow distance linearly up to here and by its logarithm beyond, so a stray reading has no leverage.
@@ -85,7 +84,7 @@ def tip_model_frame(clean: DataFrame) -> DataFrame:
 
 def tip_pct_model(clean: DataFrame) -> DataFrame:
     """Fit on the training trips; score the held-out trips: actual and predicted tip percentage."""
-    data = stage(tip_model_frame(clean), "tip-model-input")
+    data = tip_model_frame(clean).persist()
     pipeline = _pipeline(["pu_zone_id", "hour", "day_of_week"], [*DISTANCE_FEATURES, "airport"], "tip_pct", "predicted_tip_pct")
     model = pipeline.fit(data.filter(~F.col("held_out"))).bestModel
     scored = model.transform(data.filter(F.col("held_out")))
@@ -124,7 +123,7 @@ def trip_duration_model(clean: DataFrame, far_sigmas: float = 3.0) -> DataFrame:
     Every trip is scored, with a held_out column saying which were unseen;
     trips of zero minutes teach the model nothing but are scored and flagged.
     """
-    data = stage(duration_model_frame(clean), "duration-model-input")
+    data = duration_model_frame(clean).persist()
     pipeline = _pipeline(
         ["pu_zone_id", "do_zone_id", "hour"], DISTANCE_FEATURES, "duration_min", "expected_duration_min"
     )
