@@ -5,7 +5,7 @@ Order of work:
 1. Validate the zone lookup (a repeated id would multiply trips) and count it,
    which proves its size before it is broadcast.
 2. Type, deduplicate, derive and tag every trip, add zone names, and stage the
-   result once as Parquet in the shared folder, rebalanced by pickup date. The
+   result once as Parquet in the shared folder. The
    deduplication shuffle runs once; everything after reads the staged table
    with column pruning, and the staged table cuts the lineage, so a lost
    executor costs a re-read of staged files, not a rerun of the shuffle.
@@ -64,7 +64,7 @@ class RefineReport:
 def stage_tagged(spark: SparkSession, raw: DataFrame, zones: DataFrame, zone_rows: int, stage_path: str) -> DataFrame:
     """Write every tagged trip, with zone names, once; return the staged table."""
     staged = add_zone_names(tagged_trips(raw), zones, zone_rows)
-    staged.hint("rebalance", "pickup_date").write.mode("overwrite").parquet(stage_path)
+    staged.write.mode("overwrite").parquet(stage_path)
     return spark.read.parquet(stage_path)
 
 
@@ -134,7 +134,7 @@ def refine(
     silver = {"clean_trips": staged_clean(staged), "quarantine_trips": staged_quarantine(staged)}
     dates = catalog.dates_with_rows(staged)
     for name, df in silver.items():
-        write_partitioned(df, locations[name], rebalance=False)
+        write_partitioned(df, locations[name])
         table = catalog.register_external(spark, database or "fareline_scratch", name, locations[name], "pickup_date", df.schema)
         # A date of this run replaces the date in both tables, also where one of them has no trip left for it.
         stale = catalog.dates_with_rows(spark.table(table)) & dates - catalog.dates_with_rows(df)
