@@ -36,3 +36,7 @@ def test_dedupe_collapses_before_the_shuffle(spark, small_dir):
     plan = plan_text(runs.dedupe_trips(spark, small_dir))
     exchange = plan.index("Exchange hashpartitioning")
     assert "partial_min" in plan[exchange:]
+
+
+def test_dedupe_compares_pickup_times_first(spark, small_dir):
+    assert "hashpartitioning(pickup_ts" in plan_text(runs.dedupe_trips(spark, small_dir))
