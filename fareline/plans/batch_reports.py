@@ -14,6 +14,9 @@ from fareline.operators.conform import conform_columns, type_trips
 from fareline.operators.metrics import join_on_groups
 from fareline.schemas import DEDUPE_KEY, DOUBLE_FIELDS, INT_FIELDS, RAW_FIELDS, TYPED_COLUMNS
 
+# Texts that spread records evenly over tasks and bring equal records together.
+TRIP_TIMES = ["tpep_pickup_datetime", "tpep_dropoff_datetime"]
+
 
 def late_arrivals(raw: DataFrame) -> DataFrame:
     """Per batch: rows whose pickup lies before or after the month the batch covers.
@@ -86,7 +89,7 @@ def _unparsed(field: str):
         parsed = parse_int(v)
     elif field in DOUBLE_FIELDS:
         parsed = parse_double(v)
-    elif field in ("tpep_pickup_datetime", "tpep_dropoff_datetime"):
+    elif field in TRIP_TIMES:
         parsed = parse_timestamp(v)
     else:
         return F.lit(False)
@@ -94,8 +97,12 @@ def _unparsed(field: str):
 
 
 def field_profile(raw: DataFrame) -> DataFrame:
-    """Per (batch, raw field): rows, nulls, values that do not parse to the field's type, distinct texts."""
-    conformed = conform_columns(raw, RAW_FIELDS, keep=["batch_id"])
+    """Per (batch, raw field): rows, nulls, values that do not parse to the field's type, distinct texts.
+
+    The first step keeps every distinct value of its task in memory. Rebalanced
+    rows bound that, however many rows a scan partition holds.
+    """
+    conformed = conform_columns(raw, RAW_FIELDS, keep=["batch_id"]).hint("rebalance", *TRIP_TIMES)
     cells = F.array(
         *[
             F.struct(F.lit(f).alias("field"), F.col(f).alias("value"), _unparsed(f).alias("bad"))

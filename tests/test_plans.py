@@ -40,3 +40,8 @@ def test_dedupe_collapses_before_the_shuffle(spark, small_dir):
 
 def test_dedupe_compares_pickup_times_first(spark, small_dir):
     assert "hashpartitioning(pickup_ts" in plan_text(runs.dedupe_trips(spark, small_dir))
+
+
+def test_field_profile_bounds_the_rows_summed_up_by_a_task(spark, small_dir):
+    plan = plan_text(runs.field_profile(spark, small_dir))
+    assert plan.index("partial_count") < plan.index("REBALANCE_PARTITIONS_BY_COL")
