@@ -1,8 +1,7 @@
 """Reports per landed raw batch: lateness, repeated records and field quality.
 
-Rows are first reduced per batch and value (a partial aggregation, so a hot
-batch or a heavily repeated record collapses before any shuffle); the
-per-batch answers are then combined from those small results.
+Rows are first reduced per batch and value, so a hot batch never lands in one
+task; the per-batch answers are then combined from those small results.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +12,7 @@ from fareline.functions.parse import parse_double, parse_int, parse_timestamp
 from fareline.operators.conform import conform_columns, type_trips
 from fareline.operators.metrics import join_on_groups
 from fareline.schemas import DEDUPE_KEY, DOUBLE_FIELDS, INT_FIELDS, RAW_FIELDS, TYPED_COLUMNS
+from fareline.sources.tables import task_count
 
 # Texts that spread records evenly over tasks and bring equal records together.
 TRIP_TIMES = ["tpep_pickup_datetime", "tpep_dropoff_datetime"]
@@ -49,8 +49,14 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
     * exact_repeats: rows minus distinct rows on the 19 raw fields.
     * seen_before: rows equal on the 19 raw fields to a row of a batch that landed earlier.
     * conflicting_keys: deduplication keys of the batch with more than one distinct typed row in all batches.
+
+    Records are brought together by their trip times before anything is counted.
+    Counting within scan partitions first would hold each one's distinct records,
+    which are nearly all of its rows, in memory, and shuffle them twice. All copies
+    of a record meet in one task, which counts them as they come.
     """
-    conformed = conform_columns(raw, RAW_FIELDS, keep=["batch_id", "landed_at"])
+    tasks = task_count(raw)
+    conformed = conform_columns(raw, RAW_FIELDS, keep=["batch_id", "landed_at"]).repartition(tasks, *TRIP_TIMES)
     per_record = conformed.groupBy("batch_id", *RAW_FIELDS).agg(F.count(F.lit(1)).alias("_n"), F.min("landed_at").alias("landed_at"))
     first_landed = F.min("landed_at").over(Window.partitionBy(*RAW_FIELDS))
     repeats = (
@@ -64,7 +70,7 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
             ),
         )
     )
-    typed = type_trips(raw, keep=["batch_id"])
+    typed = type_trips(raw, keep=["batch_id"]).repartition(tasks, "pickup_ts", "dropoff_ts")
     rest = [c for c in TYPED_COLUMNS if c not in DEDUPE_KEY]
     conflicting = (
         typed.groupBy(*DEDUPE_KEY)
