@@ -34,7 +34,7 @@ from fareline.plans.gold import tipping_behavior, zone_hour_earnings
 from fareline.plans.silver import tagged_trips
 from fareline.schemas import CLEAN_COLUMNS, QUARANTINE_COLUMNS
 from fareline.session import new_work_dir, pin_utc
-from fareline.sources.tables import write_partitioned
+from fareline.sources.tables import task_count, write_partitioned
 from fareline.sources.zones import scan_zone_lookup
 
 log = logging.getLogger(__name__)
@@ -62,8 +62,11 @@ class RefineReport:
 
 
 def stage_tagged(spark: SparkSession, raw: DataFrame, zones: DataFrame, zone_rows: int, stage_path: str) -> DataFrame:
-    """Write every tagged trip, with zone names, once; return the staged table."""
-    staged = add_zone_names(tagged_trips(raw), zones, zone_rows)
+    """Write every tagged trip, with zone names, once; return the staged table.
+
+    The first step of the deduplication sorts the trips of each task, so they are dealt out evenly before it.
+    """
+    staged = add_zone_names(tagged_trips(raw.repartition(task_count(raw))), zones, zone_rows)
     staged.write.mode("overwrite").parquet(stage_path)
     return spark.read.parquet(stage_path)
 

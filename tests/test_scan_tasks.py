@@ -1,8 +1,14 @@
 """No task sorts or sums up a whole scan partition, whose rows grow with the table."""
 
-from fareline.plans import runs
+from pyspark.sql import functions as F
+
+from fareline.plans import refine, runs, silver
+from fareline.schemas import raw_schema
+from fareline.session import new_work_dir
+from fareline.sources import tables
 
 from .test_plans import plan_text
+from .test_silver import raw_row
 
 
 def test_duplicate_report_counts_after_records_are_spread(spark, small_dir):
@@ -10,3 +16,13 @@ def test_duplicate_report_counts_after_records_are_spread(spark, small_dir):
     scans = [share.split("FileScan")[0] for share in shares[1:] if "FileScan" in share]
     assert len(scans) == 3
     assert not any("Aggregate" in share for share in scans)
+
+
+def test_refinement_deals_trips_evenly_before_deduplication(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(refine, "tagged_trips", lambda raw: dealt.append(raw) or silver.tagged_trips(raw))
+    raw = spark.createDataFrame([raw_row(vendorid=str(i)) for i in range(1000)], raw_schema()).coalesce(1)
+    zones = spark.createDataFrame([(10, "North", "Pier"), (20, "South", "Mill")], "zone_id int, borough string, zone string")
+    assert refine.stage_tagged(spark, raw, zones, 2, new_work_dir(spark, "dealt")).count() == 1000
+    assert max(task["count"] for task in dealt[0].groupBy(F.spark_partition_id()).count().collect()) <= 20
