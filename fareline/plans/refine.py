@@ -33,7 +33,7 @@ from fareline.plans import catalog
 from fareline.plans.gold import tipping_behavior, zone_hour_earnings
 from fareline.plans.silver import tagged_trips
 from fareline.schemas import CLEAN_COLUMNS, QUARANTINE_COLUMNS
-from fareline.session import new_work_dir, pin_utc
+from fareline.session import at_least_shuffle_partitions, new_work_dir, pin_utc
 from fareline.sources.tables import task_count, write_partitioned
 from fareline.sources.zones import scan_zone_lookup
 
@@ -64,10 +64,13 @@ class RefineReport:
 def stage_tagged(spark: SparkSession, raw: DataFrame, zones: DataFrame, zone_rows: int, stage_path: str) -> DataFrame:
     """Write every tagged trip, with zone names, once; return the staged table.
 
-    The first step of the deduplication sorts the trips of each task, so they are dealt out evenly before it.
+    Both steps of the deduplication sort the trips of each task. They are dealt out evenly before
+    the first, and the shuffle before the second has as many partitions, so a task's share does not grow with the table.
     """
-    staged = add_zone_names(tagged_trips(raw.repartition(task_count(raw))), zones, zone_rows)
-    staged.write.mode("overwrite").parquet(stage_path)
+    tasks = task_count(raw)
+    staged = add_zone_names(tagged_trips(raw.repartition(tasks)), zones, zone_rows)
+    with at_least_shuffle_partitions(spark, tasks):
+        staged.write.mode("overwrite").parquet(stage_path)
     return spark.read.parquet(stage_path)
 
 

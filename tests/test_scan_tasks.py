@@ -26,3 +26,14 @@ def test_refinement_deals_trips_evenly_before_deduplication(spark, monkeypatch):
     zones = spark.createDataFrame([(10, "North", "Pier"), (20, "South", "Mill")], "zone_id int, borough string, zone string")
     assert refine.stage_tagged(spark, raw, zones, 2, new_work_dir(spark, "dealt")).count() == 1000
     assert max(task["count"] for task in dealt[0].groupBy(F.spark_partition_id()).count().collect()) <= 20
+
+
+def test_refinement_deduplicates_a_bounded_number_of_trips_per_task(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    raw = spark.createDataFrame([raw_row(vendorid=str(i)) for i in range(1000)], raw_schema())
+    zones = spark.createDataFrame([(10, "North", "Pier"), (20, "South", "Mill")], "zone_id int, borough string, zone string")
+    names = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"
+    usual = [spark.conf.get(name) for name in names]
+    staged = refine.stage_tagged(spark, raw, zones, 2, new_work_dir(spark, "bounded"))
+    assert max(file["count"] for file in staged.groupBy(F.input_file_name()).count().collect()) <= 40
+    assert [spark.conf.get(name) for name in names] == usual
